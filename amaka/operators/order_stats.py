@@ -26,16 +26,18 @@ from pyspark.sql import functions as F
 
 from amaka.operators.relational import join_keys
 
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 1024
+BIG_GROUP = 200_000
 SPLIT_ACCURACY = 10000
 
 
-def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a per-group table (one row per group) onto ``df``."""
     if keys:
-        return join_keys(df, small, keys, "inner")
+        return join_keys(df, small, keys, how)
+    # A whole-table statistic is one row: join it by a constant key.
     small = small.withColumn("__one", F.lit(1))
-    # A whole-table statistic is one row.
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(small), "__one").drop("__one")
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(small), "__one", how).drop("__one")
 
 
 def ranked_values(
@@ -44,12 +46,14 @@ def ranked_values(
     by: Sequence[str] = (),
     weight: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    big_group: int = BIG_GROUP,
 ) -> DataFrame:
     """Distinct non-null values per group with ``cnt``, ``below`` and ``n``.
 
-    ``weight`` (an integer column) counts a row that many times. ``buckets``
-    sets how many ordered slices each group is ranked in; it changes only the
-    balance of the work, never the result.
+    ``weight`` (an integer column) counts a row that many times. Groups with
+    more than ``big_group`` distinct values are ranked in ``buckets`` ordered
+    slices cut at approximate split points; smaller groups are ranked whole.
+    Neither setting changes the result, only the balance of the work.
     """
     keys = list(by)
     v = F.col(value)
@@ -57,9 +61,13 @@ def ranked_values(
     vals = df.where(v.isNotNull()).groupBy(*keys, value).agg(cnt.alias("cnt"))
     if buckets > 1:
         fracs = [i / buckets for i in range(1, buckets)]
-        splits = vals.groupBy(*keys).agg(F.percentile_approx(v, fracs, SPLIT_ACCURACY).alias("__splits"))
-        vals = _attach(vals, splits, keys)
-        vals = vals.withColumn("__b", F.size(F.filter("__splits", lambda s: s < v))).drop("__splits")
+        sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("__nd")).where(F.col("__nd") > big_group)
+        big = _attach(vals, sizes.drop("__nd"), keys, how="left_semi")
+        splits = big.groupBy(*keys).agg(F.percentile_approx(v, fracs, SPLIT_ACCURACY).alias("__splits"))
+        vals = _attach(vals, splits, keys, how="left")
+        vals = vals.withColumn(
+            "__b", F.coalesce(F.size(F.filter("__splits", lambda s: s < v)), F.lit(0))
+        ).drop("__splits")
     else:
         vals = vals.withColumn("__b", F.lit(0))
     inner = Window.partitionBy(*keys, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,15 +102,16 @@ def quantiles_from_ranks(ranked: DataFrame, value: str, ps: Sequence[float], by:
                 F.struct(F.lit(float(p)).alias("p"), h.alias("h"), is_lo.alias("is_lo"), is_hi.alias("is_hi")),
             )
         )
-    hits = ranked.select(*keys, v, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    hits = ranked.select(*keys, v, n, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
     agg = hits.groupBy(*keys, F.col("e.p").alias("p")).agg(
         F.max(F.when(F.col("e.is_lo"), v)).alias("__lo"),
         F.max(F.when(F.col("e.is_hi"), v)).alias("__hi"),
         F.max("e.h").alias("__h"),
+        F.max("n").alias("n"),
     )
     frac = F.col("__h") - F.floor(F.col("__h"))
     return agg.select(
-        *keys, "p", (F.col("__lo") + frac * (F.col("__hi") - F.col("__lo"))).alias("value")
+        *keys, "p", (F.col("__lo") + frac * (F.col("__hi") - F.col("__lo"))).alias("value"), F.col("n").cast("long")
     )
 
 
@@ -111,7 +120,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact percentiles per group, interpolating linearly between order statistics.
 
-    One row per (group, p) with a non-null value; columns ``by..., p, value``.
+    One row per (group, p) with a non-null value; columns ``by..., p, value, n``
+    (n = non-null rows of the group).
     """
     return quantiles_from_ranks(ranked_values(df, value, by, buckets=buckets), value, ps, by)
 
@@ -124,7 +134,7 @@ def exact_quantiles_wide(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact percentiles as named columns, one row per group (``{"p50": 0.5}``)."""
-    long = exact_quantiles(df, value, list(ps.values()), by, buckets)
+    long = exact_quantiles(df, value, list(ps.values()), by, buckets).drop("n")
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in ps.items()]
     return long.groupBy(*by).agg(*aggs)
 

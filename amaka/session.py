@@ -64,12 +64,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: cuts lineage and pins derived values.
-
-    Derived doubles (means, sums) can differ in their last bits between two
-    evaluations of the same plan, because aggregation order depends on task
-    timing. Anything that is later compared for equality (ranks, bins, trim
-    thresholds) is materialised once through this function.
+    """Write ``df`` to the shared work folder and read it back.
+
+    This cuts lineage (deep plans stop growing, and a lost executor re-reads
+    the written files instead of recomputing the whole plan) and pins derived
+    values: doubles such as means or sums can differ in their last bits
+    between two evaluations of the same plan, because aggregation order
+    depends on task timing. Anything later compared for equality (ranks,
+    bins, trim thresholds) is materialised once through this function. Unlike
+    an eager ``checkpoint``, the plan runs once.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
