@@ -7,10 +7,11 @@ shared core, :func:`ranked_values`:
 
 1. count rows per distinct value and group (map-side combined, so a hot value
    is one row after the partial aggregate);
-2. cut each group's distinct values into ordered buckets at approximate split
-   points (``percentile_approx``); the split points only balance the work;
-3. rank values inside each (group, bucket) with a window, and add the bucket's
-   offset from a prefix sum over the small table of bucket totals.
+2. cut each group's distinct values into ordered slices by a per-row key that
+   never decreases with the value (a fine logarithmic grid), so no per-group
+   statistic is needed and a huge group still splits into small slices;
+3. rank values inside each (group, slice) with a window, and add the slice's
+   offset from a prefix sum over the small table of slice totals.
 
 The result is exact: every distinct value gets ``below`` (rows strictly below
 it in its group) and ``n`` (rows in the group). Quantiles, Gini and bins are
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from amaka.operators.relational import join_keys
 
-DEFAULT_BUCKETS = 1024
-BIG_GROUP = 200_000
+BUCKETS_PER_OCTAVE = 64
+LOG_OFFSET = 1100  # above -log2 of the smallest positive double
 SPLIT_ACCURACY = 10000
 
 
@@ -40,36 +41,43 @@ def _attach(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "in
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(small), "__one", how).drop("__one")
 
 
+def order_bucket(v: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
+    """An integer that never decreases as ``v`` grows: a logarithmic grid of the value.
+
+    Positive values fall in ``per_octave`` slices per power of two, negative
+    values mirror them below zero, and 0 is its own slice. ``log2`` is
+    monotone in floating point, so equal values share a slice and a smaller
+    value never lands in a later slice. Each slice spans about
+    100 / ``per_octave`` percent of its values' magnitude, which keeps the
+    slices of any realistic distribution small however large the group.
+    """
+    mag = F.floor(F.log2(F.abs(v)) * per_octave).cast("long") + F.lit(LOG_OFFSET * per_octave)
+    return F.when(v > 0, mag + 1).when(v < 0, -(mag + 1)).otherwise(F.lit(0).cast("long"))
+
+
 def ranked_values(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
     weight: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-    big_group: int = BIG_GROUP,
+    per_octave: int = BUCKETS_PER_OCTAVE,
 ) -> DataFrame:
     """Distinct non-null values per group with ``cnt``, ``below`` and ``n``.
 
-    ``weight`` (an integer column) counts a row that many times. Groups with
-    more than ``big_group`` distinct values are ranked in ``buckets`` ordered
-    slices cut at approximate split points; smaller groups are ranked whole.
-    Neither setting changes the result, only the balance of the work.
+    ``weight`` (an integer column) counts a row that many times. Values are
+    ranked inside ordered slices of :func:`order_bucket`, and each slice's
+    offset comes from a prefix sum over the small table of slice totals; the
+    slicing changes only the balance of the work, never the result.
     """
     keys = list(by)
     v = F.col(value)
     cnt = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight)).cast("long")
-    vals = df.where(v.isNotNull()).groupBy(*keys, value).agg(cnt.alias("cnt"))
-    if buckets > 1:
-        fracs = [i / buckets for i in range(1, buckets)]
-        sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("__nd")).where(F.col("__nd") > big_group)
-        big = _attach(vals, sizes.drop("__nd"), keys, how="left_semi")
-        splits = big.groupBy(*keys).agg(F.percentile_approx(v, fracs, SPLIT_ACCURACY).alias("__splits"))
-        vals = _attach(vals, splits, keys, how="left")
-        vals = vals.withColumn(
-            "__b", F.coalesce(F.size(F.filter("__splits", lambda s: s < v)), F.lit(0))
-        ).drop("__splits")
-    else:
-        vals = vals.withColumn("__b", F.lit(0))
+    vals = (
+        df.where(v.isNotNull())
+        .groupBy(*keys, value)
+        .agg(cnt.alias("cnt"))
+        .withColumn("__b", order_bucket(v, per_octave))
+    )
     inner = Window.partitionBy(*keys, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     vals = vals.withColumn("__below_b", F.coalesce(F.sum("cnt").over(inner), F.lit(0)))
     totals = vals.groupBy(*keys, "__b").agg(F.sum("cnt").alias("__bt"))
@@ -115,15 +123,13 @@ def quantiles_from_ranks(ranked: DataFrame, value: str, ps: Sequence[float], by:
     )
 
 
-def exact_quantiles(
-    df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact percentiles per group, interpolating linearly between order statistics.
 
     One row per (group, p) with a non-null value; columns ``by..., p, value, n``
     (n = non-null rows of the group).
     """
-    return quantiles_from_ranks(ranked_values(df, value, by, buckets=buckets), value, ps, by)
+    return quantiles_from_ranks(ranked_values(df, value, by), value, ps, by)
 
 
 def exact_quantiles_wide(
@@ -131,10 +137,9 @@ def exact_quantiles_wide(
     value: str,
     ps: dict[str, float],
     by: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Exact percentiles as named columns, one row per group (``{"p50": 0.5}``)."""
-    long = exact_quantiles(df, value, list(ps.values()), by, buckets).drop("n")
+    long = exact_quantiles(df, value, list(ps.values()), by).drop("n")
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in ps.items()]
     return long.groupBy(*by).agg(*aggs)
 
@@ -168,11 +173,9 @@ def gini_from_ranks(ranked: DataFrame, value: str, by: Sequence[str] = (), negat
     return agg.select(*keys, gini.alias("gini"), F.col("n").cast("long").alias("n"))
 
 
-def gini(
-    df: DataFrame, value: str, by: Sequence[str] = (), negatives: str = "shift", buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def gini(df: DataFrame, value: str, by: Sequence[str] = (), negatives: str = "shift") -> DataFrame:
     """Exact Gini coefficient per group over non-null values; columns ``by..., gini, n``."""
-    return gini_from_ranks(ranked_values(df, value, by, buckets=buckets), value, by, negatives)
+    return gini_from_ranks(ranked_values(df, value, by), value, by, negatives)
 
 
 def bin_expr(below: Column, n: Column, q: int) -> Column:
@@ -192,7 +195,6 @@ def quantile_bins(
     by: Sequence[str] = (),
     out: str = "bin",
     weight: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Attach a right-closed quantile bin to every row (NULL value, NULL bin).
 
@@ -200,7 +202,7 @@ def quantile_bins(
     back on (group, value), which needs bit-identical values on both sides.
     """
     keys = list(by)
-    ranked = ranked_values(df, value, keys, weight=weight, buckets=buckets)
+    ranked = ranked_values(df, value, keys, weight=weight)
     bins = ranked.select(*keys, value, bin_expr(F.col("below"), F.col("n"), q).alias(out))
     return join_keys(df, bins, keys + [value], "left")
 

@@ -86,3 +86,13 @@ def attach_stat(df: DataFrame, by: Sequence[str], **aggs) -> DataFrame:
     # A whole-table statistic is one row: attach it by a constant key.
     stats = df.agg(*[a.alias(n) for n, a in aggs.items()]).withColumn("__one", F.lit(1))
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(stats), "__one", "left").drop("__one")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFrame:
+    """Put the columns of a one-row table (a whole-table statistic) on every row.
+
+    The one row is joined by a constant key and broadcast; its size is fixed
+    at one row whatever the data size.
+    """
+    small = one_row.withColumn("__one", F.lit(1))
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(small), "__one", how).drop("__one")

@@ -370,3 +370,129 @@ def demographics_from_members(members: DataFrame) -> DataFrame:
 
 def household_demographics(spark: SparkSession, root: str) -> DataFrame:
     return demographics_from_members(member_rows(read_table(spark, root, "members")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Canonical diary lines in SQL: copies once, invalid lines out, sentinels NULL.
+DIARY_LINES_SQL = """
+SELECT src_row, hh, wave, lower(trim(section)) AS section, item_code,
+       CASE WHEN purch_home_value <> 99999 AND purch_home_value >= 0 THEN purch_home_value END AS purch_home_value,
+       CASE WHEN purch_away_value <> 99999 AND purch_away_value >= 0 THEN purch_away_value END AS purch_away_value,
+       CASE WHEN own_value <> 99999 AND own_value >= 0 THEN own_value END AS own_value,
+       CASE WHEN gift_value <> 99999 AND gift_value >= 0 THEN gift_value END AS gift_value
+FROM (SELECT DISTINCT * FROM diary)
+WHERE hh IS NOT NULL AND wave IS NOT NULL
+  AND lower(trim(section)) IN ('food', 'nondurable', 'durable')
+"""
+
+WAVE_CONSUMPTION_SQL = f"""
+WITH l AS ({DIARY_LINES_SQL}),
+a AS (
+  SELECT hh, wave,
+    52 * (coalesce(sum(CASE WHEN section = 'food' THEN purch_home_value END), 0)
+        + coalesce(sum(CASE WHEN section = 'food' THEN purch_away_value END), 0)) AS cfood_purch,
+    52 * coalesce(sum(CASE WHEN section = 'food' THEN own_value END), 0) AS cfood_own,
+    52 * coalesce(sum(CASE WHEN section = 'food' THEN gift_value END), 0) AS cfood_gift,
+    12 * (coalesce(sum(CASE WHEN section = 'nondurable' THEN purch_home_value END), 0)
+        + coalesce(sum(CASE WHEN section = 'nondurable' THEN own_value END), 0)
+        + coalesce(sum(CASE WHEN section = 'nondurable' THEN gift_value END), 0)) AS cnodur,
+    coalesce(sum(CASE WHEN section = 'durable' THEN purch_home_value END), 0)
+      + coalesce(sum(CASE WHEN section = 'durable' THEN own_value END), 0)
+      + coalesce(sum(CASE WHEN section = 'durable' THEN gift_value END), 0) AS cdur,
+    52 * coalesce(sum(CASE WHEN section = 'food' AND item_code BETWEEN 117 AND 125 THEN own_value END), 0)
+      AS c_animal_own,
+    12 * coalesce(sum(CASE WHEN section = 'nondurable' THEN gift_value END), 0) AS ngift,
+    12 * coalesce(sum(CASE WHEN section = 'nondurable' THEN own_value END), 0) AS nown
+  FROM l GROUP BY hh, wave)
+SELECT hh, wave, cfood_purch, cfood_own, cfood_gift, cfood_purch + cfood_own + cfood_gift AS cfood,
+  cnodur, cdur, c_animal_own, cfood_purch + cfood_own + cfood_gift + cnodur AS ctotal,
+  cfood_purch + cfood_own + cfood_gift + cnodur + cdur AS ctotal_dur, cfood_gift + ngift AS ctotal_gift,
+  cfood_own + nown AS ctotal_own, cfood_purch + cfood_own + cnodur - ngift AS ctotal_nogift
+FROM a
+"""
+
+ANNUAL_WAGES_SQL = """
+WITH m AS (
+  SELECT hh, wave,
+    CASE WHEN lower(trim(main_period)) IN ('hour', 'day', 'week', 'month')
+         THEN lower(trim(main_period)) WHEN main_period IS NOT NULL THEN 'other' END AS p1,
+    CASE WHEN lower(trim(second_period)) IN ('hour', 'day', 'week', 'month')
+         THEN lower(trim(second_period)) WHEN second_period IS NOT NULL THEN 'other' END AS p2,
+    CASE WHEN main_cash >= 0 THEN main_cash END AS c1, CASE WHEN main_inkind >= 0 THEN main_inkind END AS k1,
+    CASE WHEN second_cash >= 0 THEN second_cash END AS c2, CASE WHEN second_inkind >= 0 THEN second_inkind END AS k2,
+    CASE WHEN wave IN (2009, 2011) THEN 3.72 WHEN main_weeks BETWEEN 0 AND 5 THEN main_weeks END AS w1,
+    CASE WHEN wave IN (2009, 2011) THEN 3.72 WHEN second_weeks BETWEEN 0 AND 5 THEN second_weeks END AS w2,
+    CASE WHEN wave = 2011 THEN 9.75 WHEN main_months BETWEEN 1 AND 12 THEN main_months END AS mo1,
+    CASE WHEN wave = 2011 THEN 9.75 WHEN second_months BETWEEN 1 AND 12 THEN second_months END AS mo2
+  FROM members),
+j AS (
+  SELECT hh, wave,
+    CASE WHEN c1 IS NULL AND k1 IS NULL THEN NULL ELSE coalesce(c1, 0) + coalesce(k1, 0) END
+      * CASE p1 WHEN 'hour' THEN 60 WHEN 'day' THEN 6 WHEN 'month' THEN 0.25 ELSE 1 END * w1 * mo1 AS a1,
+    CASE WHEN c2 IS NULL AND k2 IS NULL THEN NULL ELSE coalesce(c2, 0) + coalesce(k2, 0) END
+      * CASE p2 WHEN 'hour' THEN 60 WHEN 'day' THEN 6 WHEN 'month' THEN 0.25 ELSE 1 END * w2 * mo2 AS a2
+  FROM m)
+SELECT hh, wave, sum(a1) AS wage1, sum(a2) AS wage2,
+  nullif(coalesce(sum(a1), 0) + coalesce(sum(a2), 0), 0) AS wage_total
+FROM j GROUP BY hh, wave
+"""
+
+HOUSEHOLD_DEMOGRAPHICS_SQL = """
+WITH m AS (
+  SELECT *, CASE WHEN writeread = 1 THEN 1 WHEN writeread = 2 THEN 0 END AS wr,
+    CASE WHEN illyes = 1 THEN 1 WHEN illyes = 2 THEN 0 END AS ill,
+    CASE WHEN classeduc <> 99 THEN classeduc END AS ce,
+    CASE WHEN father_educ NOT IN (98, 99) THEN father_educ END AS fe
+  FROM members),
+h AS (
+  SELECT hh, wave, sex, age, wr, ce, fe, ethnic,
+    row_number() OVER (PARTITION BY hh, wave ORDER BY src_row) AS rn
+  FROM m WHERE hh_member = 1),
+g AS (
+  SELECT hh, wave, count(*) AS familysize, count(*) FILTER (WHERE ill = 1) AS n_ill,
+    count(*) FILTER (WHERE ill = 1 AND age < 16) AS n_ill_child,
+    count(*) FILTER (WHERE ill = 1 AND age >= 16) AS n_ill_adult,
+    coalesce(sum(illdays), 0) AS illdays
+  FROM m GROUP BY hh, wave)
+SELECT g.hh, g.wave, familysize, CASE WHEN h.sex = 2 THEN 1 WHEN h.sex = 1 THEN 0 END AS female,
+  h.age, CAST(h.age AS BIGINT) * h.age AS age_sq, h.wr AS writeread, h.ce AS classeduc,
+  h.fe AS father_educ, h.ethnic, n_ill, n_ill_child, n_ill_adult, illdays
+FROM g LEFT JOIN h ON g.hh = h.hh AND g.wave = h.wave AND h.rn = 1
+"""
+
+LIVESTOCK_ACCOUNTS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN (CASE WHEN wave <= 2010 THEN value_sold / nullif(sold, 0) ELSE price_sold END) > 0
+                 THEN (CASE WHEN wave <= 2010 THEN value_sold / nullif(sold, 0) ELSE price_sold END) END AS unit
+  FROM livestock),
+t AS (SELECT wave, animal_type, min(animal_group) AS grp, median(unit) AS med FROM r GROUP BY wave, animal_type),
+f AS (SELECT wave, grp, avg(med) AS fill FROM t GROUP BY wave, grp),
+p AS (SELECT t.wave, t.animal_type, coalesce(t.med, f.fill) AS price FROM t JOIN f ON t.wave = f.wave AND t.grp = f.grp),
+x AS (
+  SELECT r.hh, r.wave, r.head * p.price AS wealth,
+    (CASE WHEN r.wave <= 2010 THEN r.value_sold ELSE r.sold * p.price END) * m.k AS revenue,
+    (CASE WHEN r.wave <= 2010 THEN r.value_bought ELSE r.bought * r.price_bought END) * m.k AS purchases,
+    r.input_cost
+  FROM r JOIN p ON r.wave = p.wave AND r.animal_type = p.animal_type,
+  LATERAL (SELECT CASE WHEN r.wave IN (2009, 2010) AND r.animal_group = 'small' THEN 2
+                       WHEN r.wave IN (2009, 2010) AND r.animal_group = 'poultry' THEN 4
+                       WHEN r.wave = 2011 AND r.animal_group = 'small' THEN 2 ELSE 1 END AS k) m)
+SELECT hh, wave, coalesce(sum(wealth), 0) AS wealth_lvstk, coalesce(sum(revenue), 0) AS revenue_lvstk,
+  coalesce(sum(purchases), 0) AS purchases_lvstk, coalesce(sum(input_cost), 0) AS cost_lvstk,
+  coalesce(sum(revenue), 0) - coalesce(sum(purchases), 0) - coalesce(sum(input_cost), 0) AS profit_lvstk
+FROM x GROUP BY hh, wave
+"""
+
+WEALTH_AGGREGATE_SQL = """
+WITH n AS (
+  SELECT hh, wave, asset_value, lower(trim(asset_yes)) = 'yes' AS held,
+    CASE trim(item) WHEN '1' THEN 'house' WHEN '2' THEN 'other buildings' WHEN '3' THEN 'land'
+      ELSE lower(trim(item)) END AS name
+  FROM assets)
+SELECT hh, wave,
+  coalesce(sum(CASE WHEN held AND name <> 'land' THEN coalesce(asset_value, 0) ELSE 0 END), 0) AS asset_value,
+  coalesce(sum(CASE WHEN held AND name NOT IN ('house', 'other buildings', 'land')
+                    THEN coalesce(asset_value, 0) ELSE 0 END), 0) AS liquid_assets,
+  count(*) FILTER (WHERE held AND name <> 'land') AS n_held
+FROM n GROUP BY hh, wave
+"""

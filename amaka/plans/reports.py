@@ -22,7 +22,16 @@ from amaka.operators.order_stats import (
     quantile_bins,
 )
 from amaka.operators.relational import first_by_min
-from amaka.plans.accounts import annual_wages, business_profit, household_consumption, household_demographics, wealth_aggregate
+from amaka.plans.accounts import (
+    ANNUAL_WAGES_SQL,
+    WAVE_CONSUMPTION_SQL,
+    WEALTH_AGGREGATE_SQL,
+    annual_wages,
+    business_profit,
+    household_consumption,
+    household_demographics,
+    wealth_aggregate,
+)
 from amaka.plans.cleaning import diary_lines, household_geo
 from amaka.plans.crops import level_medians
 from amaka.session import materialize
@@ -280,3 +289,44 @@ def approx_consumption_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_household_gini(spark: SparkSession, root: str) -> DataFrame:
     c = household_consumption(spark, root)
     return approx_gini(c, "ctotal", ["wave"]).select("wave", F.col("gini").alias("gini_approx"), "n")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Exact percentiles, Gini and bins restated in SQL over the same tables.
+CONSUMPTION_QUANTILES_SQL = f"""
+WITH c AS ({WAVE_CONSUMPTION_SQL}),
+q AS (SELECT wave, quantile_cont(ctotal, [0.01, 0.25, 0.5, 0.75, 0.99]) AS v FROM c GROUP BY wave)
+SELECT wave, unnest([0.01, 0.25, 0.5, 0.75, 0.99]) AS p, unnest(v) AS value FROM q
+"""
+
+GINI_BY_WAVE_SQL = f"""
+WITH w AS ({WEALTH_AGGREGATE_SQL}),
+s AS (SELECT wave, asset_value AS x, row_number() OVER (PARTITION BY wave ORDER BY asset_value) AS i,
+             count(*) OVER (PARTITION BY wave) AS n, min(asset_value) OVER (PARTITION BY wave) AS mn
+      FROM w WHERE asset_value IS NOT NULL)
+SELECT wave,
+  CASE WHEN sum(x + CASE WHEN mn < 0 THEN -mn ELSE 0 END) <> 0 THEN
+    sum((2 * i - n - 1) * (x + CASE WHEN mn < 0 THEN -mn ELSE 0 END))
+      / (max(n) * sum(x + CASE WHEN mn < 0 THEN -mn ELSE 0 END)) END AS gini,
+  count(*) AS n
+FROM s GROUP BY wave
+"""
+
+WAGE_QUINTILE_BINS_SQL = f"""
+WITH w AS (SELECT * FROM ({ANNUAL_WAGES_SQL}) WHERE wage_total IS NOT NULL),
+r AS (SELECT hh, wave, wage_total, rank() OVER (PARTITION BY wave ORDER BY wage_total) - 1 AS below,
+             count(*) OVER (PARTITION BY wave) AS n FROM w)
+SELECT hh, wave, wage_total,
+  CAST((below * 5 > (n - 1) * 1)::INT + (below * 5 > (n - 1) * 2)::INT + (below * 5 > (n - 1) * 3)::INT
+       + (below * 5 > (n - 1) * 4)::INT AS INT) AS bin
+FROM r
+"""
+
+DESCRIBE_ENTERPRISES_SQL = """
+WITH l AS (UNPIVOT (SELECT wave, months, revenue, cost_labor, cost_inputs, cost_other FROM enterprises)
+           ON months, revenue, cost_labor, cost_inputs, cost_other INTO NAME "column" VALUE value)
+SELECT wave, "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
+  quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+  max(value) AS max
+FROM l WHERE value IS NOT NULL GROUP BY wave, "column"
+"""
