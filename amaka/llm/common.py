@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amaka.session import materialize
+
 #: Words are runs of anything but the six ASCII white-space characters.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -48,3 +50,28 @@ def map_batches(
             yield work(batch)
 
     return df.mapInArrow(run, schema)
+
+
+class Remembered(dict):
+    """What ``learn`` says of each key, asked once; at most about a million keys are kept."""
+
+    def __init__(self, learn: Callable):
+        self.learn = learn
+
+    def __missing__(self, key):
+        if len(self) > 1_000_000:
+            self.clear()
+        self[key] = value = self.learn(key)
+        return value
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` documents (doc_id, text, label) that a model may learn from.
+
+    Held-out documents never take part. The sample is that with the smallest hashes
+    of the texts, so it doesn't depend on the order or place of rows.
+    """
+    known = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
+    free = docs.select("doc_id", "text").filter(~held_out()).withColumn("_draw", F.xxhash64("text", "doc_id"))
+    ids = free.select("doc_id", "_draw").join(known, "doc_id").orderBy("_draw", "doc_id", "label").limit(rows)
+    return free.join(F.broadcast(materialize(ids.drop("_draw"))), "doc_id").drop("_draw")

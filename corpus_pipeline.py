@@ -9,19 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amaka.llm import mixing, simhash, tokens
+from amaka.llm import decontamination, mixing, simhash, tokens, toxicity
+from amaka.llm.common import lookup_side, labelled_sample, table
 from amaka.session import materialize, run_folder
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate group.
+#: Documents that are toxic with at least this probability are rejected.
+TOXIC = 0.3
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are probably toxic, judged by the labels table."""
+    model = toxicity.fit(labelled_sample(docs, table(spark, folder, "labels"), "toxic", toxicity.SAMPLE))
+    return without(docs, toxicity.score_texts(docs, model).filter(F.col("score") >= TOXIC))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't in ``rejected``.
 
-    Rows that share an id are one document and stay or go together. Rows with a
-    null id can't be told apart from others and stay.
+    Rows that share an id stay or go together; rows without an id stay.
     """
-    groups = simhash.near_duplicates(docs, width=3, radius=2)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(lookup_side(materialize(rejected.select("doc_id").distinct())), "doc_id", "left_anti")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document, that with the smallest id, of each near-duplicate group."""
+    return without(docs, simhash.near_duplicates(docs, width=3, radius=2).filter("doc_id <> component_id"))
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold items of the benchmark table."""
+    return without(docs, decontamination.leaks(docs, table(spark, folder, "benchmark")))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +54,9 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", without_toxic),
     ("near_duplicates", near_duplicates),
+    ("decontamination", without_benchmark),
     ("mixing", mixture),
     ("token_ids", token_ids),
 ]
