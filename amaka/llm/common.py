@@ -16,6 +16,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: Rows of a lookup table that may still be broadcast.
 BROADCAST_ROWS = 100_000
 
+#: Words that a Python worker remembers for each use.
+KNOWN = 250_000
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -53,13 +56,13 @@ def map_batches(
 
 
 class Remembered(dict):
-    """What ``learn`` says of each key, asked once; at most about a million keys are kept."""
+    """What ``learn`` says of each key, asked once; at most `KNOWN` keys are kept."""
 
     def __init__(self, learn: Callable):
         self.learn = learn
 
     def __missing__(self, key):
-        if len(self) > 1_000_000:
+        if len(self) >= KNOWN:
             self.clear()
         self[key] = value = self.learn(key)
         return value

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -62,7 +63,7 @@ class Item(NamedTuple):
 class Benchmark:
     """The benchmark's items as numbers of its own terms."""
 
-    def __init__(self, rows: list[tuple[int | None, str | None, str | None]]):
+    def __init__(self, rows: tuple[tuple[int | None, str | None, str | None], ...]):
         self.rows = rows
         self.term: dict[str, int] = {}
         number = lambda words: np.array([self.term.setdefault(w, len(self.term)) for w in words], np.int64)
@@ -75,8 +76,8 @@ class Benchmark:
                 self.items.append(Item(item_id, words, own, Counter(words.tolist())))
         self.number = Remembered(lambda word: self.term.get(p, OTHER) if (p := plain(word)) else BLANK)
 
-    def __reduce__(self):  # what was remembered stays behind
-        return Benchmark, (self.rows,)
+    def __reduce__(self):  # what is remembered stays in the worker, for its next tasks
+        return benchmark_of, (self.rows,)
 
     def numbers(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
@@ -84,13 +85,18 @@ class Benchmark:
         return found[found != BLANK]
 
 
+@lru_cache(maxsize=1)
+def benchmark_of(rows: tuple[tuple[int | None, str | None, str | None], ...]) -> Benchmark:
+    return Benchmark(rows)
+
+
 def load_benchmark(items: DataFrame, most: int = 100_000) -> Benchmark:
     """Read ``items`` (item_id, text and, if given, answer), which must be at most ``most``."""
     answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
     rows = items.select(F.col("item_id").cast("long"), "text", answer).distinct().limit(most + 1).collect()
     if len(rows) > most:
         raise ValueError(f"the benchmark has more than {most} items; search them in parts")
-    return Benchmark(sorted((tuple(r) for r in rows), key=repr))
+    return Benchmark(tuple(sorted((tuple(r) for r in rows), key=repr)))
 
 
 class Space(NamedTuple):

@@ -33,7 +33,7 @@ from amaka.session import materialize, run_folder
 SHARD_BYTES = 8 << 20
 
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 #: A null doc_id is stored as this key.
 NULL_KEY = -(1 << 63)
@@ -78,7 +78,7 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -51,19 +52,16 @@ def _terms(word: bytes) -> tuple[int, ...]:
     return tuple(xxhash.xxh64_intdigest(t) >> 1 for t in ([word + "$", *starts] if word else ()))
 
 
-TERMS_OF = Remembered(_terms)
-
-
 class Vocabulary:
     """Chosen terms with their inverse document frequencies."""
 
-    def __init__(self, terms: list[int], idf: list[float]):
+    def __init__(self, terms: tuple[int, ...], idf: tuple[float, ...]):
         self.number = {t: k for k, t in enumerate(terms)}
         self.idf = np.array([*idf, 1.0])
-        self.chosen = Remembered(lambda word: tuple(self.number[t] for t in TERMS_OF[word] if t in self.number))
+        self.chosen = Remembered(lambda word: tuple(self.number[t] for t in _terms(word) if t in self.number))
 
-    def __reduce__(self):  # what was remembered stays behind
-        return Vocabulary, (list(self.number), self.idf[:-1].tolist())
+    def __reduce__(self):  # what is remembered stays in the worker, for its next tasks
+        return vocabulary, (tuple(self.number), tuple(self.idf[:-1].tolist()))
 
     def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a unit vector; the last term stands for all other words."""
@@ -75,6 +73,11 @@ class Vocabulary:
         return index, weights / np.sqrt((weights**2).sum())
 
 
+@lru_cache(maxsize=1)
+def vocabulary(terms: tuple[int, ...], idf: tuple[float, ...]) -> Vocabulary:
+    return Vocabulary(terms, idf)
+
+
 class Found(NamedTuple):
     #: Entries by falling cosine.
     entries: np.ndarray
@@ -147,10 +150,11 @@ def choose_terms(examples: DataFrame) -> Vocabulary:
     """The terms most associated with label 1 in ``examples`` (text, label)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms_of = Remembered(_terms)
         for batch in batches:
             terms, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text, label in zip(*batch.columns, strict=True):
-                own = {t for w in set((text.as_py() or b"").split()) for t in TERMS_OF[w]}
+                own = {t for w in set((text.as_py() or b"").split()) for t in terms_of[w]}
                 terms.append(np.fromiter(own, np.int64, len(own)))
                 labels.append(np.full(len(own), label.as_py()))
             distinct, place, n = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
@@ -170,15 +174,17 @@ def choose_terms(examples: DataFrame) -> Vocabulary:
         .limit(TERMS)
         .collect()
     )
-    return Vocabulary([r.term for r in chosen], [float(np.log((1 + totals.n) / (1 + r.n)) + 1) for r in chosen])
+    return Vocabulary(
+        tuple(r.term for r in chosen), tuple(float(np.log((1 + totals.n) / (1 + r.n)) + 1) for r in chosen)
+    )
 
 
 def fit(examples: DataFrame) -> Model:
     """Index all rows of ``examples`` (doc_id, text, label), a bounded sample."""
-    vocabulary = choose_terms(examples)
+    chosen = choose_terms(examples)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = [vocabulary.vector(t.as_py()) for t in batch.column(1)]
+        vectors = [chosen.vector(t.as_py()) for t in batch.column(1)]
         return pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -204,9 +210,9 @@ def fit(examples: DataFrame) -> Model:
         counts,
         toxic,
         np.array([-1 if r.first_id is None else r.first_id for r in entries], np.int64),
-        len(vocabulary.number),
+        len(chosen.number),
     )
-    return Model(vocabulary, index, float(toxic.sum() / max(counts.sum(), 1)))
+    return Model(chosen, index, float(toxic.sum() / max(counts.sum(), 1)))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
