@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +69,12 @@ class Remembered(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(make: Callable, *args):
+    """``make(*args)``, kept by a Python worker for its next tasks until it needs another."""
+    return make(*args)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """At most ``rows`` documents (doc_id, text, label) that a model may learn from.
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amaka.llm.common import Remembered, table
+from amaka.llm.common import Remembered, kept_in_worker, table
 
 #: Words of a passage, and between the starts of passages that are searched.
 PASSAGE, STRIDE = 16, 4
 
 #: Dimensions of the sketch and of the latent space.
-SKETCH, LATENT = 64, 48
+SKETCH, LATENT = 32, 24
 
 #: Least cosine of a candidate.
 COSINE = 0.75
@@ -77,7 +76,7 @@ class Benchmark:
         self.number = Remembered(lambda word: self.term.get(p, OTHER) if (p := plain(word)) else BLANK)
 
     def __reduce__(self):  # what is remembered stays in the worker, for its next tasks
-        return benchmark_of, (self.rows,)
+        return kept_in_worker, (Benchmark, self.rows)
 
     def numbers(self, text: str | None) -> np.ndarray:
         words = (text or "").split()
@@ -85,11 +84,6 @@ class Benchmark:
         return found[found != BLANK]
 
 
-@lru_cache(maxsize=1)
-def benchmark_of(rows: tuple[tuple[int | None, str | None, str | None], ...]) -> Benchmark:
-    return Benchmark(rows)
-
-
 def load_benchmark(items: DataFrame, most: int = 100_000) -> Benchmark:
     """Read ``items`` (item_id, text and, if given, answer), which must be at most ``most``."""
     answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")

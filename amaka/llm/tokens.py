@@ -17,7 +17,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from amaka.llm.common import lookup_side, table
+from amaka.llm.common import kept_in_worker, lookup_side, table
 from amaka.session import materialize, run_folder
 
 #: Text bytes that make up a shard.
 SHARD_BYTES = 8 << 20
 
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 
 #: A null doc_id is stored as this key.
 NULL_KEY = -(1 << 63)
@@ -78,11 +77,6 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def word_encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
-
-
 def _mix(keys: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
     """A well-mixed unsigned hash of int64 keys."""
     step = (np.atleast_1d(seed).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -202,7 +196,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, sizes = word_encoder(spec), [], []
+        encoder, keys, sizes = kept_in_worker(WordEncoder, spec), [], []
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.slice(start, 512)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amaka.llm.common import Remembered, held_out, labelled_sample, map_batches, table
+from amaka.llm.common import Remembered, held_out, kept_in_worker, labelled_sample, map_batches, table
 
 #: Labelled texts that become examples at most.
 SAMPLE = 10_000
@@ -45,11 +44,21 @@ BLOCK = 64
 LETTERS = re.compile(r"[\W_]+")
 
 
-def _terms(word: bytes) -> tuple[int, ...]:
-    """Hashes of a word, in small letters and without marks, and of its beginnings."""
-    word = LETTERS.sub("", word.decode().lower())
-    starts = [word[:k] for k in BEGINNINGS if k <= len(word)]
-    return tuple(xxhash.xxh64_intdigest(t) >> 1 for t in ([word + "$", *starts] if word else ()))
+def _letters(word: bytes) -> str:
+    return LETTERS.sub("", word.decode().lower())
+
+
+def _start(word: str) -> int:
+    """A code of a word's first letters, which all its terms share in their high bits."""
+    return xxhash.xxh32_intdigest(word[: BEGINNINGS[0]]) >> 12
+
+
+def _terms(word: str) -> list[int]:
+    """Codes of a word and of its beginnings."""
+    if not word:
+        return []
+    high = _start(word) << 43
+    return [high | xxhash.xxh64_intdigest(t) >> 21 for t in (word + "$", *(word[:k] for k in BEGINNINGS if k <= len(word)))]
 
 
 class Vocabulary:
@@ -58,26 +67,30 @@ class Vocabulary:
     def __init__(self, terms: tuple[int, ...], idf: tuple[float, ...]):
         self.number = {t: k for k, t in enumerate(terms)}
         self.idf = np.array([*idf, 1.0])
-        self.chosen = Remembered(lambda word: tuple(self.number[t] for t in _terms(word) if t in self.number))
+        self.starts = {t >> 43 for t in terms}
+        self.chosen = Remembered(self._chosen)
+
+    def _chosen(self, word: bytes) -> tuple[int, ...]:
+        word = _letters(word)
+        if _start(word) not in self.starts:
+            return ()
+        return tuple(self.number[t] for t in _terms(word) if t in self.number)
 
     def __reduce__(self):  # what is remembered stays in the worker, for its next tasks
-        return vocabulary, (tuple(self.number), tuple(self.idf[:-1].tolist()))
+        return kept_in_worker, (Vocabulary, tuple(self.number), tuple(self.idf[:-1].tolist()))
 
     def vector(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a unit vector; the last term stands for all other words."""
         words = (text or b"").split()
         found = [t for terms in filter(None, map(self.chosen.__getitem__, words)) for t in terms]
+        if not found:
+            return np.array([len(self.number)]), np.ones(1)
         index, count = np.unique(np.array(found, np.int64), return_counts=True)
         index = np.append(index, len(self.number))
         weights = (1 + np.log(np.append(count, len(words) + 1))) * self.idf[index]
         return index, weights / np.sqrt((weights**2).sum())
 
 
-@lru_cache(maxsize=1)
-def vocabulary(terms: tuple[int, ...], idf: tuple[float, ...]) -> Vocabulary:
-    return Vocabulary(terms, idf)
-
-
 class Found(NamedTuple):
     #: Entries by falling cosine.
     entries: np.ndarray
@@ -150,7 +163,7 @@ def choose_terms(examples: DataFrame) -> Vocabulary:
     """The terms most associated with label 1 in ``examples`` (text, label)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms_of = Remembered(_terms)
+        terms_of = Remembered(lambda word: _terms(_letters(word)))
         for batch in batches:
             terms, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text, label in zip(*batch.columns, strict=True):
