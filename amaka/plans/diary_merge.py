@@ -1,22 +1,23 @@
 """Merge batches of diary lines into the canonical diary table.
 
-The canonical table is a sequence of versions under one store folder, each
-written whole and partitioned by wave. Merging a batch validates its lines as
-the cleaning job does (invalid lines go to a per-batch quarantine folder),
-keeps one copy per src_row, and builds the next version: stored lines whose
-src_row the batch carries are replaced by the batch's line, and new src_row
-are inserted. Replacing a line by an identical one changes nothing, so
-merging the same batch twice leaves the table as it was.
-
-Progress is the set of version folders: each merged batch writes
-``version=<batch id>`` and a job restarted after a stop skips every batch
-whose version exists and continues from the newest one. A half-written
-version has no ``_SUCCESS`` marker and is written again.
+The store is a sequence of merges, each partitioned by wave. Merging a batch
+validates its lines as the cleaning job does (invalid lines go to a per-batch
+quarantine folder) and keeps one copy per src_row. Only the waves that the batch
+has lines of are written anew: stored lines whose src_row the batch carries are
+replaced by the batch's line, and new src_row are inserted. The current table
+has each wave as its latest merge left it. A src_row belongs to one wave.
+
+Progress is the set of merge folders, ``merge=<order>-<batch id>``. A batch is
+skipped only if it was merged itself, so a batch of an earlier month that
+arrives late is merged when it comes. A half-written merge has no ``_SUCCESS``
+marker and is written again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,39 +39,67 @@ def _done(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merged_versions(spark: SparkSession, store: str) -> list[int]:
-    """Batch ids whose version is completely written, oldest first."""
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    ids = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("version=") and _done(spark, f"{store}/{name}"):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+class Merge(NamedTuple):
+    """A complete merge: its place in the order, its batch and the waves it wrote."""
 
+    order: int
+    batch_id: int
+    waves: tuple[int, ...]
 
-def merge_batch(spark: SparkSession, store: str, batch_id: int, batch: DataFrame, previous: int | None) -> None:
+    def path(self, store: str) -> str:
+        return f"{store}/merge={self.order}-{self.batch_id}"
+
+
+def _children(spark: SparkSession, path: str, key: str) -> list[str]:
+    """What follows ``key=`` in the names of the folders in ``path``."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [n.removeprefix(f"{key}=") for n in names if n.startswith(f"{key}=")]
+
+
+def merges(spark: SparkSession, store: str) -> list[Merge]:
+    """Complete merges in the order in which they were made."""
+    found = []
+    for name in _children(spark, store, "merge"):
+        order, batch_id = map(int, name.split("-", 1))
+        if _done(spark, f"{store}/merge={name}"):
+            found.append(Merge(order, batch_id, tuple(map(int, _children(spark, f"{store}/merge={name}", "wave")))))
+    return sorted(found)
+
+
+def current_lines(spark: SparkSession, store: str, waves: Iterable[int] | None = None) -> DataFrame | None:
+    """The merged lines of ``waves`` (all if None), each wave from its latest merge."""
+    latest = {wave: merge for merge in merges(spark, store) for wave in merge.waves}
+    wanted = latest.keys() if waves is None else latest.keys() & set(waves)
+    parts = [
+        spark.read.parquet(merge.path(store)).where(F.col("wave").isin([w for w in wanted if latest[w] == merge]))
+        for merge in sorted({latest[w] for w in wanted})
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def merge_batch(spark: SparkSession, store: str, batch_id: int, batch: DataFrame) -> None:
+    """Merge one batch after all that were merged before."""
     checked = dedupe_copies(batch).withColumn("reason", diary_reason())
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch_id}")
     lines = canonical_diary_lines(checked.where(F.col("reason").isNull()))
-    if previous is not None:
-        state = spark.read.parquet(f"{store}/version={previous}")
+    done = merges(spark, store)
+    touched = [r.wave for r in lines.select("wave").distinct().collect()]
+    state = current_lines(spark, store, touched)
+    if state is not None:
         kept = state.join(lines.select("src_row"), "src_row", "left_anti")
         lines = kept.unionByName(lines.select(*state.columns))
-    lines.write.mode("overwrite").partitionBy("wave").parquet(f"{store}/version={batch_id}")
+    order = done[-1].order + 1 if done else 0
+    lines.write.mode("overwrite").partitionBy("wave").parquet(Merge(order, batch_id, ()).path(store))
 
 
 def merge_batches(spark: SparkSession, store: str, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-    """Merge ``(batch id, lines)`` in increasing id order, resuming after the newest merged batch."""
-    done = merged_versions(spark, store)
-    previous = done[-1] if done else None
+    """Merge each ``(batch id, lines)`` that wasn't merged yet, in increasing id order."""
+    done = {m.batch_id for m in merges(spark, store)}
     for batch_id, batch in sorted(batches, key=lambda b: b[0]):
-        if previous is not None and batch_id <= previous:
-            continue
-        merge_batch(spark, store, batch_id, batch, previous)
-        previous = batch_id
-    if previous is None:
-        raise ValueError("no batch to merge")
-    return spark.read.parquet(f"{store}/version={previous}").select(*MERGED_COLUMNS)
+        if batch_id not in done:
+            merge_batch(spark, store, batch_id, batch)
+    lines = current_lines(spark, store)
+    if lines is None:
+        raise ValueError("no valid line was merged")
+    return lines.select(*MERGED_COLUMNS)

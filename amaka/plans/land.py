@@ -329,11 +329,12 @@ def land_price_spec_search(spark: SparkSession, root: str) -> DataFrame:
 
     Rows are stacked once per specification with the indicators of traits
     outside it set to zero; those all-zero columns are dropped as dependent,
-    so each (wave, spec) group fits exactly its own traits.
+    so each (wave, spec) group fits exactly its own traits. A parcel takes part in
+    every specification whose own traits it has.
     """
     parcels = materialize(parcels_with_area(spark, root))
     train = training_parcels(parcels, 2009).unionByName(training_parcels(parcels, 2010))
-    data = materialize(train.dropna(subset=["price", *TRAITS]).withColumn("__y", log_positive("price")))
+    data = materialize(train.dropna(subset=["price"]).withColumn("__y", log_positive("price")))
     levels = trait_levels(data, TRAITS)
     specs = specifications()
     tags = F.array(*[F.struct(F.lit(i).alias("id"), F.lit("+".join(s)).alias("name")) for i, s in enumerate(specs)])
@@ -343,6 +344,7 @@ def land_price_spec_search(spark: SparkSession, root: str) -> DataFrame:
     exprs, cols, names = {}, [], []
     for t, lv in levels.items():
         member = F.array_contains(F.split(F.col("spec"), r"\+"), t)
+        stacked = stacked.where(~member | F.col(t).isNotNull())
         for v in lv[1:]:
             c = f"__d_{t}_{v}"
             exprs[c] = F.when(member, (F.col(t) == v).cast("double")).otherwise(F.lit(0.0))

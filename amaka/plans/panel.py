@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from amaka.functions.columns import log_positive
-from amaka.operators.order_stats import bin_expr, ranked_values
+from amaka.functions.columns import WAVES, log_positive
+from amaka.operators.order_stats import bin_expr, quantile_bins, ranked_values
 from amaka.operators.regression import ols
 from amaka.operators.relational import first_by_min, join_keys
 from amaka.plans.accounts import annual_wages, household_consumption
@@ -226,6 +226,28 @@ def consumption_quintiles(spark: SparkSession, root: str) -> DataFrame:
     return consumption_quintile_table(panel_index(spark, root), household_consumption(spark, root))
 
 
+def mobility(rows: DataFrame) -> DataFrame:
+    """Moves between quintiles from one survey wave to the next.
+
+    ``rows`` has panel_id, wave and quintile. Households that skipped a wave form no pair
+    across the gap.
+    """
+    following = F.create_map(*[F.lit(w) for pair in zip(WAVES, WAVES[1:], strict=False) for w in pair])
+    start = rows.select("panel_id", F.col("wave").alias("wave_from"), F.col("quintile").alias("quintile_from"))
+    end = rows.select("panel_id", F.col("wave").alias("wave_to"), F.col("quintile").alias("quintile_to"))
+    pairs = start.withColumn("wave_to", F.element_at(following, F.col("wave_from"))).join(end, ["panel_id", "wave_to"])
+    moves = pairs.groupBy("wave_from", "wave_to", "quintile_from", "quintile_to").agg(F.count("*").alias("n_households"))
+    origin = Window.partitionBy("wave_from", "wave_to", "quintile_from")
+    return moves.withColumn("share", F.col("n_households") / F.sum("n_households").over(origin))
+
+
+def consumption_mobility(spark: SparkSession, root: str) -> DataFrame:
+    """How households move between consumption quintiles from one wave to the next."""
+    consumption = household_consumption(spark, root).select("hh", "wave", "ctotal").where(F.col("ctotal").isNotNull())
+    rows = materialize(panel_index(spark, root).select("panel_id", "hh", "wave").join(consumption, ["hh", "wave"]))
+    return mobility(quantile_bins(rows, "ctotal", 5, ["wave"], out="quintile"))
+
+
 def fixed_effects_wages(spark: SparkSession, root: str) -> DataFrame:
     """Within-household slope of log consumption on log wages, clustered by household."""
     rows = difference(panel_logs(spark, root), "lnc")

@@ -152,11 +152,15 @@ def consumption_quantiles(spark: SparkSession, root: str, ps=(0.01, 0.25, 0.5, 0
 
 
 def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str], ps: dict[str, float], with_gini: bool = False) -> DataFrame:
-    """Count, mean, sample sd, min, percentiles, max (and Gini) per (by, column)."""
-    long = df.unpivot(list(by), list(cols), "column", "value").where(F.col("value").isNotNull())
+    """Count, mean, sample sd, min, percentiles, max (and Gini) per (by, column).
+
+    A column without values in a group has a row with count 0.
+    """
+    every = df.unpivot(list(by), list(cols), "column", "value")
+    long = every.where(F.col("value").isNotNull())
     keys = [*by, "column"]
-    basic = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count"),
+    basic = every.groupBy(*keys).agg(
+        F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
@@ -323,10 +327,10 @@ FROM r
 """
 
 DESCRIBE_ENTERPRISES_SQL = """
-WITH l AS (UNPIVOT (SELECT wave, months, revenue, cost_labor, cost_inputs, cost_other FROM enterprises)
-           ON months, revenue, cost_labor, cost_inputs, cost_other INTO NAME "column" VALUE value)
+WITH l AS (FROM (SELECT wave, months, revenue, cost_labor, cost_inputs, cost_other FROM enterprises)
+           UNPIVOT INCLUDE NULLS (value FOR "column" IN (months, revenue, cost_labor, cost_inputs, cost_other)))
 SELECT wave, "column", count(value) AS count, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min,
   quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
   max(value) AS max
-FROM l WHERE value IS NOT NULL GROUP BY wave, "column"
+FROM l GROUP BY wave, "column"
 """

@@ -72,9 +72,7 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     return latest.select(*KEY, *[F.col(f"__row.{c}").alias(c) for c in payload])
 
 
-def run_stream(
-    spark: SparkSession, source: str, schema, store: str, files_per_trigger: int = 1, timeout_s: float | None = None
-) -> DataFrame:
+def run_stream(spark: SparkSession, source: str, schema, store: str, files_per_trigger: int = 1) -> DataFrame:
     """Consume every file now in ``source`` (resuming from ``store``'s progress) and return the current table."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     query = (
@@ -83,7 +81,7 @@ def run_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return current_table(spark, store)
