@@ -45,7 +45,12 @@ OTHER, BLANK = -1, -2
 
 def plain(word: str) -> str:
     """A word in small letters without marks."""
-    return "".join(filter(str.isalnum, word.lower()))
+    word = word.lower()
+    if word.isalnum():
+        return word
+    if word[:-1].isalnum():  # most marks stand alone at the end
+        return word[:-1]
+    return "".join(filter(str.isalnum, word))
 
 
 def plain_words(text: str | None) -> list[str]:
