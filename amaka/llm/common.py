@@ -20,6 +20,9 @@ BROADCAST_ROWS = 100_000
 #: Words that a Python worker remembers for each use.
 KNOWN = 250_000
 
+#: Longer words seldom come again, so they aren't remembered.
+REPEATED = 10
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -57,15 +60,17 @@ def map_batches(
 
 
 class Remembered(dict):
-    """What ``learn`` says of each key, asked once; at most `KNOWN` keys are kept."""
+    """What ``learn`` says of each word; at most `KNOWN` short words are kept."""
 
     def __init__(self, learn: Callable):
         self.learn = learn
 
     def __missing__(self, key):
-        if len(self) >= KNOWN:
-            self.clear()
-        self[key] = value = self.learn(key)
+        value = self.learn(key)
+        if len(key) <= REPEATED:
+            if len(self) >= KNOWN:
+                self.clear()
+            self[key] = value
         return value
 
 
