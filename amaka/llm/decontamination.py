@@ -15,8 +15,9 @@ passage's length, so most passages are ruled out by a sum of weights.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amaka.llm.common import Remembered, kept_in_worker, table
+from amaka.llm.common import table
 
 #: Words of a passage, and between the starts of passages that are searched.
 PASSAGE, STRIDE = 16, 4
@@ -39,36 +40,29 @@ COSINE = 0.75
 #: paraphrase has if it also has this share of the answer.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.7
 
-#: Number of a word that the benchmark doesn't use, and of a word without letters or digits.
-OTHER, BLANK = -1, -2
-
-
-def plain(word: str) -> str:
-    """A word in small letters without marks."""
-    word = word.lower()
-    if word.isalnum():
-        return word
-    if word[:-1].isalnum():  # most marks stand alone at the end
-        return word[:-1]
-    return "".join(filter(str.isalnum, word))
+#: Number of a word that the benchmark doesn't use.
+OTHER = -1
 
 
 def plain_words(text: str | None) -> list[str]:
-    return [p for w in (text or "").split() if (p := plain(w))]
+    """The words of a text in small letters without marks."""
+    text = (text or "").lower()
+    for mark in set(text):
+        if not (mark.isalnum() or mark.isspace()):
+            text = text.replace(mark, "")
+    return text.split()
 
 
 class Item(NamedTuple):
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
-    count: Counter[int]
 
 
 class Benchmark:
     """The benchmark's items as numbers of its own terms."""
 
-    def __init__(self, rows: tuple[tuple[int | None, str | None, str | None], ...]):
-        self.rows = rows
+    def __init__(self, rows: list[tuple[int | None, str | None, str | None]]):
         self.term: dict[str, int] = {}
         number = lambda words: np.array([self.term.setdefault(w, len(self.term)) for w in words], np.int64)
         self.items = []
@@ -77,16 +71,11 @@ class Benchmark:
             # without an answer of its own, an item's last quarter must be there
             own = number(plain_words(answer)) if answer else words[-max(1, len(words) // 4) :]
             if len(words):
-                self.items.append(Item(item_id, words, own, Counter(words.tolist())))
-        self.number = Remembered(lambda word: self.term.get(p, OTHER) if (p := plain(word)) else BLANK)
-
-    def __reduce__(self):  # what is remembered stays in the worker, for its next tasks
-        return kept_in_worker, (Benchmark, self.rows)
+                self.items.append(Item(item_id, words, own))
 
     def numbers(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
-        found = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        return found[found != BLANK]
+        words = plain_words(text)
+        return np.fromiter(map(self.term.get, words, repeat(OTHER)), np.int64, len(words))
 
 
 def load_benchmark(items: DataFrame, most: int = 100_000) -> Benchmark:
@@ -95,7 +84,7 @@ def load_benchmark(items: DataFrame, most: int = 100_000) -> Benchmark:
     rows = items.select(F.col("item_id").cast("long"), "text", answer).distinct().limit(most + 1).collect()
     if len(rows) > most:
         raise ValueError(f"the benchmark has more than {most} items; search them in parts")
-    return Benchmark(tuple(sorted((tuple(r) for r in rows), key=repr)))
+    return Benchmark(sorted((tuple(r) for r in rows), key=repr))
 
 
 class Space(NamedTuple):
@@ -115,29 +104,31 @@ def latent_space(docs: DataFrame, benchmark: Benchmark, seed: int = 11) -> Space
     """
     terms = len(benchmark.term)
     random = np.random.default_rng(seed).standard_normal((terms, SKETCH)).astype(np.float32)
-    lookup = np.vstack([random, np.zeros((1, SKETCH), np.float32)])  # other words add nothing
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency, total, docs_seen = np.zeros(terms + 1), np.zeros((terms + 1, SKETCH)), 0
         for batch in batches:
             for start in range(0, len(batch), 64):
                 numbers = [benchmark.numbers(t) for t in batch.column(0).slice(start, 64).to_pylist()]
-                numbers = [n for n in numbers if len(n)]
-                if not numbers:
+                docs_seen += sum(len(n) > 0 for n in numbers)
+                places = [np.flatnonzero(n != OTHER) for n in numbers]
+                words = np.concatenate([n[at] for n, at in zip(numbers, places, strict=True)])
+                if not len(words):
                     continue
-                docs_seen += len(numbers)
-                for n in numbers:
-                    frequency[np.unique(n)] += 1
-                begins = np.concatenate([np.arange(0, len(n), PASSAGE) + at for n, at in zip(numbers, np.cumsum([0, *map(len, numbers[:-1])]), strict=True)])
-                words = np.concatenate(numbers)
-                passages = np.add.reduceat(lookup[words], begins, axis=0)
-                passage = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(words)))
-                known = words != OTHER
-                order = np.argsort(words[known], kind="stable")
-                ordered = words[known][order]
-                if len(ordered):
-                    first = np.flatnonzero(np.diff(ordered, prepend=-1))
-                    total[ordered[first]] += np.add.reduceat(passages[passage[known][order]], first, axis=0)
+                sizes = [len(n) // PASSAGE + 1 for n in numbers]
+                firsts = np.cumsum([0, *sizes[:-1]])
+                passage = np.concatenate([at // PASSAGE + first for at, first in zip(places, firsts, strict=True)])
+                begins = np.flatnonzero(np.diff(passage, prepend=-1))
+                passages = np.zeros((sum(sizes), SKETCH), np.float32)
+                passages[passage[begins]] = np.add.reduceat(random[words], begins, axis=0)
+                order = np.argsort(words, kind="stable")
+                ordered, passage = words[order], passage[order]
+                new = np.diff(ordered, prepend=-1) != 0
+                first = np.flatnonzero(new)
+                total[ordered[first]] += np.add.reduceat(passages[passage], first, axis=0)
+                # a term's documents follow one another
+                doc = np.repeat(np.arange(len(sizes)), sizes)[passage]
+                frequency += np.bincount(ordered[new | (np.diff(doc, prepend=-1) != 0)], minlength=terms + 1)
         frequency[terms] = docs_seen
         columns = [pa.array(np.arange(terms + 1)), pa.array(frequency), *(pa.array(total[:, k]) for k in range(SKETCH))]
         yield pa.RecordBatch.from_arrays(columns, ["term", "n", *(f"s{k}" for k in range(SKETCH))])
@@ -179,11 +170,16 @@ class Searcher:
 
     def __init__(self, benchmark: Benchmark, space: Space):
         self.benchmark, self.space = benchmark, space
+        self.mass = space.idf**2
+        self.inside = np.append(self.mass[:-1], 0.0)
         passages = [
             (k, at, item.words[at : at + PASSAGE])
             for k, item in enumerate(benchmark.items)
             for at in range(0, max(1, len(item.words) - PASSAGE + 1), 2)
         ]
+        self.words = np.concatenate([item.words for item in benchmark.items] or [np.zeros(0, np.int64)])
+        self.sizes = np.array([len(item.words) for item in benchmark.items], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
         self.owner = np.array([(k, at) for k, at, _ in passages], np.int64).reshape(-1, 2)
         vectors = [space.places[words].sum(axis=0) for _, _, words in passages]
         self.vectors = self._unit(np.array(vectors, np.float32).reshape(-1, LATENT))
@@ -195,11 +191,10 @@ class Searcher:
     def search(self, text: str | None) -> list[tuple[int | None, float, float]]:
         """(item_id, share of the item in common, share of the answer) of every leak in a text."""
         words = self.benchmark.numbers(text)
-        known = np.flatnonzero(words != OTHER)
-        if not len(known) or not len(self.owner):
+        if not len(self.owner) or not (words != OTHER).any():
             return []
-        mass = np.concatenate([[0.0], np.cumsum(self.space.idf[words] ** 2)])
-        inside = np.concatenate([[0.0], np.cumsum(np.where(words != OTHER, self.space.idf[words] ** 2, 0))])
+        mass = np.concatenate([[0.0], np.cumsum(self.mass[words])])
+        inside = np.concatenate([[0.0], np.cumsum(self.inside[words])])
         starts = np.arange(0, max(1, len(words) - PASSAGE + 1), STRIDE)
         ends = np.minimum(starts + PASSAGE, len(words))
         # the cosine with any passage of the benchmark is at most the share of its words
@@ -210,19 +205,36 @@ class Searcher:
             place = np.minimum(some[:, None] + np.arange(PASSAGE), len(words) - 1)
             near = self._unit(self.space.places[words[place]].sum(axis=1)) @ self.vectors.T >= COSINE
             hits, passages = np.nonzero(near)
+            if not len(hits):
+                continue
             # where an item would start, to the nearest few words
-            spots = {(int(k), int(some[h] - at) // 8) for h, (k, at) in zip(hits, self.owner[passages], strict=True)}
-            for k, spot in spots:
-                self._compare(words, k, spot * 8, best)
+            items, inner = self.owner[passages].T
+            pairs = np.unique((some[hits] - inner) // 8 * len(self.sizes) + items)
+            spots, items = np.divmod(pairs, len(self.sizes))
+            begins = np.flatnonzero(np.diff(spots, prepend=spots[0] - 1))
+            for spot, likely in zip(spots[begins] * 8, np.split(items, begins[1:]), strict=True):
+                for k in self._likely(words, likely, spot):
+                    self._compare(words, k, spot, best)
         return [(self.benchmark.items[k].item_id, *shares) for k, shares in sorted(best.items())]
 
+    def _region(self, words: np.ndarray, start: int, size: int) -> np.ndarray:
+        """The words around an item of ``size`` words that begins near ``start``."""
+        room = 8 + size // 4
+        return words[max(0, start - room) : max(0, start + size + room)]
+
+    def _likely(self, words: np.ndarray, items: np.ndarray, start: int) -> list[int]:
+        """Those of ``items`` that have enough of their words, in any order, near ``start``."""
+        sizes = self.sizes[items]
+        near = np.zeros(len(self.mass), bool)
+        near[self._region(words, start, sizes.max())] = True
+        begins = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.begins[items] - begins, sizes)
+        shared = np.add.reduceat(near[self.words[at]], begins, dtype=np.int64)
+        return items[shared >= PARAPHRASE * sizes].tolist()
+
     def _compare(self, words: np.ndarray, k: int, start: int, best: dict[int, tuple[float, float]]) -> None:
         item = self.benchmark.items[k]
-        room = 8 + len(item.words) // 4
-        region = words[max(0, start - room) : max(0, start + len(item.words) + room)]
-        shared = item.count.keys() & set(region.tolist())
-        if sum(map(item.count.__getitem__, shared)) < PARAPHRASE * len(item.words):
-            return
+        region = self._region(words, start, len(item.words))
         share = common_subsequence(item.words, region) / len(item.words)
         answer = common_subsequence(item.answer, region) / len(item.answer)
         if share >= COPY or (share >= PARAPHRASE and answer >= ANSWER):
