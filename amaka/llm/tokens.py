@@ -14,6 +14,7 @@ file behind.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,9 @@ SHARD_BYTES = 8 << 20
 #: Distinct words whose ids a worker remembers.
 KNOWN_WORDS = 300_000
 
+#: Unknown words that are encoded together.
+LINE = 64
+
 #: A null doc_id is stored as this key.
 NULL_KEY = -(1 << 63)
 
@@ -54,16 +58,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _learn(self, words: Iterable[str]) -> None:
-        parts = {w: m.groups() if (m := LETTERS_AND_MARKS.fullmatch(w)) else None for w in words}
-        new = {p for w, pair in parts.items() for p in pair or (w,)} - self.known.keys()
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        new, marked = set(), {}  # words with marks after their letters, and where those begin
+        for word in words:
+            if not word.isalpha() and (found := LETTERS_AND_MARKS.fullmatch(word)):
+                marked[word] = at = found.end(1)
+                new.add(word[:at])
+                new.add(word[at:])
+            else:
+                new.add(word)
+        new -= self.known.keys()
+        letters = [w for w in new if w.lower().isalpha()]
+        alone = self._learn_together(letters) + list(new.difference(letters))
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        for word, pair in parts.items():
-            if pair:
-                self.known[word] = self.known[pair[0]] + self.known[pair[1]]
+        for word, at in marked.items():
+            self.known[word] = self.known[word[:at]] + self.known[word[at:]]
+
+    def _learn_together(self, words: list[str]) -> list[str]:
+        """Encode words of letters many at a time; return those that must be encoded alone.
+
+        Each word has at least one id that ends a word. If a line has just one for
+        each of its words, they tell where its words end.
+        """
+        lines = [words[k : k + LINE] for k in range(0, len(words), LINE)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        alone = []
+        for line, found in zip(lines, encoded, strict=True):
+            ids = np.array(found.ids, self.dtype)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize
+            if len(ends) != len(line):
+                alone += line
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(line, ends.tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end
+        return alone
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes."""
