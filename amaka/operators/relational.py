@@ -78,11 +78,16 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def attach_stat(df: DataFrame, by: Sequence[str], **aggs) -> DataFrame:
-    """Put a group statistic on every row (aggregate, then join back on the key)."""
+def attach_stat(df: DataFrame, by: Sequence[str], few: bool = False, **aggs) -> DataFrame:
+    """Put a group statistic on every row (aggregate, then join back on the key).
+
+    Set ``few`` only where the number of groups is fixed by the survey (waves,
+    regions): the statistics are then broadcast, so that rows aren't shuffled
+    on a handful of keys.
+    """
     if by:
         stats = df.groupBy(*by).agg(*[a.alias(n) for n, a in aggs.items()])
-        return join_keys(df, stats, by, "left")
+        return join_keys(df, F.broadcast(stats) if few else stats, by, "left")
     # A whole-table statistic is one row: attach it by a constant key.
     stats = df.agg(*[a.alias(n) for n, a in aggs.items()]).withColumn("__one", F.lit(1))
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(stats), "__one", "left").drop("__one")

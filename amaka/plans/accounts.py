@@ -231,7 +231,7 @@ def livestock_rows(livestock: DataFrame) -> DataFrame:
     types = types.join(fill, ["wave", "__group"], "left").select(
         "wave", "animal_type", F.coalesce("__med", "__fill").alias("price")
     )
-    r = rows.join(types, ["wave", "animal_type"], "left")
+    r = rows.join(F.broadcast(types), ["wave", "animal_type"], "left")  # the questionnaire lists the types
     mult = None
     for (w, g), m in LIVESTOCK_MULTIPLIERS.items():
         cond = (F.col("wave") == w) & (F.col("animal_group") == g)

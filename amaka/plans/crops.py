@@ -238,10 +238,10 @@ def drop_harvest_outliers(lines: DataFrame, q: float = 0.99, zero_excluded_waves
 
     Totals of zero are left out of the threshold in the listed waves.
     """
-    totals = lines.groupBy("hh", "wave").agg(F.coalesce(F.sum("harvest_kg"), F.lit(0.0)).alias("total"))
+    totals = materialize(lines.groupBy("hh", "wave").agg(F.coalesce(F.sum("harvest_kg"), F.lit(0.0)).alias("total")))
     basis = totals.where(~(F.col("wave").isin(*zero_excluded_waves) & (F.col("total") == 0)))
     hi = exact_quantiles(basis, "total", [q], ["wave"]).select("wave", F.col("value").alias("__hi"))
-    keep = totals.join(hi, "wave", "inner").where(F.col("total") <= F.col("__hi"))
+    keep = totals.join(F.broadcast(hi), "wave", "inner").where(F.col("total") <= F.col("__hi"))
     return lines.join(keep.select("hh", "wave", "total"), ["hh", "wave"], "inner")
 
 
@@ -362,7 +362,7 @@ def plot_cost_rows(plots: DataFrame) -> DataFrame:
     ).select("wave", "__u.input", "__u.unit_price")
     med = exact_quantiles(unit, "unit_price", [0.5], ["wave", "input"])
     wide = med.groupBy("wave").agg(*[F.max(F.when(F.col("input") == i, F.col("value"))).alias(f"__p_{i}") for i in INPUTS])
-    p = plots.join(wide, "wave", "left")
+    p = plots.join(F.broadcast(wide), "wave", "left")  # one row per wave
     costs = {f"{i}_cost": F.col(f"{i}_used") * F.col(f"__p_{i}") for i in INPUTS}
     p = p.withColumns(costs)
     hired = row_sum(["hired_men", "hired_women", "hired_children"])

@@ -65,12 +65,12 @@ def link_household_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_panel_rows(households: DataFrame) -> DataFrame:
     """Every cover row with its panel id (unlinked and non-numeric ids dropped)."""
+    early = households.where(F.col("wave").isin(*EARLY_WAVES)).withColumn("panel_id", _digits(F.col("hh")))
+    late = households.where(F.col("wave").isin(LINK_FROM, LINK_TO))
+    key = F.when(F.col("wave") == LINK_FROM, link_key(F.col("hh"))).otherwise(F.col("hh"))
     links = household_links(households).select("link_key", "panel_id")
-    wave = F.col("wave")
-    key = F.when(wave == LINK_FROM, link_key(F.col("hh"))).when(wave == LINK_TO, F.col("hh"))
-    rows = households.withColumn("link_key", key).join(links, "link_key", "left")
-    pid = F.when(wave.isin(*EARLY_WAVES), _digits(F.col("hh"))).when(wave.isin(LINK_FROM, LINK_TO), F.col("panel_id"))
-    return rows.withColumn("panel_id", pid).where(F.col("panel_id").isNotNull()).drop("link_key")
+    late = late.withColumn("link_key", key).join(links, "link_key").drop("link_key")
+    return early.unionByName(late).where(F.col("panel_id").isNotNull())
 
 
 def panel_index_rows(households: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
 def shifted_logs(consumption: DataFrame, cols=(("ctotal", "lnc"), ("cfood", "lncfood"))) -> DataFrame:
     """ln(x + |min x|) with the minimum taken per wave; NULL at or below zero."""
     mins = consumption.groupBy("wave").agg(*[F.min(c).alias(f"__min_{c}") for c, _ in cols])
-    j = consumption.join(mins, "wave", "left")
+    j = consumption.join(F.broadcast(mins), "wave", "left")  # one row per wave
     return j.select(
         "hh", "wave", *[log_positive(F.col(c) + F.abs(F.col(f"__min_{c}"))).alias(out) for c, out in cols]
     )

@@ -198,7 +198,8 @@ def trim_to_null(
 
     Rows are kept. Each cut reads the result of the previous one, so the
     intermediate table is materialised between cuts (pinning the values the
-    next quantile is computed on and keeping the plan from doubling).
+    next quantile is computed on and keeping the plan from doubling). ``by``
+    must form few groups, such as waves: their thresholds are broadcast.
     """
     keys = list(by)
     cur = materialize(df)
@@ -207,7 +208,7 @@ def trim_to_null(
             if (above and q >= 1.0) or (not above and q <= 0.0):
                 continue
             thr = exact_quantiles(cur, c, [q], keys).select(*keys, F.col("value").alias("__t"))
-            j = cur.join(thr, keys, "left")
+            j = cur.join(F.broadcast(thr), keys, "left")
             hit = (F.col(c) > F.col("__t")) if above else (F.col(c) < F.col("__t"))
             hit = F.coalesce(hit, F.lit(False))
             cur = materialize(j.withColumns({x: F.when(~hit, F.col(x)) for x in cols}).drop("__t"))
@@ -227,17 +228,18 @@ def drop_outliers(df: DataFrame, rules: dict[str, tuple[float | None, float | No
     """Drop rows that strictly break any rule; all thresholds from the same input.
 
     ``rules`` maps a column to (lower quantile, upper quantile). A missing
-    value never breaks a rule.
+    value never breaks a rule. ``by`` must form few groups, such as waves:
+    their thresholds are broadcast.
     """
     keys = list(by)
-    out = df
+    out = df = materialize(df)
     for c, (lo, hi) in rules.items():
         ps = [p for p in (lo, hi) if p is not None]
         t = exact_quantiles(df, c, ps, keys)
         wide = t.groupBy(*keys).agg(
             *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(f"__{c}_{i}") for i, p in enumerate((lo, hi)) if p is not None]
         )
-        out = out.join(wide, keys, "left")
+        out = out.join(F.broadcast(wide), keys, "left")
         breaks = F.lit(False)
         if lo is not None:
             breaks = breaks | F.coalesce(F.col(c) < F.col(f"__{c}_0"), F.lit(False))
