@@ -73,7 +73,7 @@ def mixing_plan(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sizes = sizes.withColumn("weight", F.get(cycle, (number - 1) % len(weights)))
     plan = targets(sizes, max_epochs, share)
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0)).cast("int")
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0)).cast("int")
     plan = materialize(
         plan.withColumn("passes", passes)
         .withColumn("left", F.greatest(F.col("target") - F.col("passes") * F.col("source_size"), F.lit(0.0)))

@@ -105,6 +105,13 @@ def test_mix_meets_targets_and_repeats_itself(spark, corpus):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_a_source_without_words(spark, corpus):
+    wordless = [(6000, "", "c"), (6001, None, "c"), (6002, " \n", "c")]
+    rows = mixing.mix(documents(spark, [*corpus, *wordless])).collect()
+    assert len(rows) == len(corpus) + 3
+    assert {(r.source_size, r.target, r.repeats) for r in rows if r.source == "c"} == {(0, 0.0, 0)}
+
+
 TEXTS = [
     "Don't stop: it's 3 o'clock!", "ÀÉ é ́x ﬁ ß İ ΟΔΟΣ", "a b c\x85d\x1ce", "<|endoftext|> a<|endoftext|>b",
     "x" * 3000, "...!!!a...b,c 12,5%", "日本語 テスト", "", " \n\t ", "tab\tnew\nline\x0b\x0c\r",
