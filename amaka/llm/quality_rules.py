@@ -33,8 +33,9 @@ LEAST_SPREAD = {"word_length": 0.12, "symbols": 0.25, "dup_lines": 0.25, "repeat
 #: Fixed-point units in 1.
 UNITS = 1024
 
-#: Share of the vectors that an estimate is fitted to.
-SUPPORT = 0.75
+#: Share of the vectors that an estimate is fitted to. With half of them, a group of
+#: equal bad documents can't be among them as long as the good ones are the majority.
+SUPPORT = 0.5
 
 #: Cells of language and source with fewer documents are judged together.
 LEAST_CELL = 100
@@ -129,7 +130,7 @@ def _estimate(vectors: DataFrame, share: float) -> DataFrame:
     """
     names, dims = list(LEAST_SPREAD), len(LEAST_SPREAD)
     limit = chi_square_limit(1 - share, dims)
-    widen = share / (1 - chi_square_tail(limit, dims + 2)) if share < 1 else 1.0
+    widen = share / (1 - chi_square_tail(limit, dims + 2))
     sums = {f"s_{a}": F.sum(a) for a in names}
     sums |= {f"q_{a}_{b}": F.sum(F.col(a) * F.col(b)) for i, a in enumerate(names) for b in names[: i + 1]}
     found = vectors.groupBy("cell").agg(F.count("*").alias("n"), *(v.alias(k) for k, v in sums.items()))
@@ -157,15 +158,32 @@ def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
     return joined.withColumn("distance", sum(F.col(f"z_{a}") ** 2 for a in names)).select(*vectors.columns, "distance")
 
 
+def _medians(vectors: DataFrame) -> DataFrame:
+    """An estimate of each cell from the medians of its ``vectors`` and of their deviations."""
+    names = list(LEAST_SPREAD)
+    centre = materialize(vectors.groupBy("cell").agg(*(F.median(a).alias(f"m_{a}") for a in names)))
+    apart = vectors.join(lookup_side(centre), "cell")
+    found = apart.groupBy("cell").agg(
+        *(F.first(f"m_{a}").alias(f"c_{a}") for a in names),
+        *(F.median(F.abs(F.col(a) - F.col(f"m_{a}"))).alias(f"d_{a}") for a in names),
+    )
+    columns = {f"m_{a}": F.col(f"c_{a}") / UNITS for a in names}
+    for i, a in enumerate(names):
+        # a normal distribution's standard deviation is 1.4826 times its median deviation
+        columns[f"l_{a}_{a}"] = F.sqrt((1.4826 * F.col(f"d_{a}") / UNITS) ** 2 + LEAST_SPREAD[a] ** 2)
+        columns |= {f"l_{a}_{b}": F.lit(0.0) for b in names[:i]}
+    return materialize(found.select("cell", *(v.alias(k) for k, v in columns.items())))
+
+
 def robust_estimates(vectors: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimate of each ``cell`` of ``vectors``.
 
-    Each round fits centre and spread to the `SUPPORT` share of vectors that is
-    nearest by the round before; this can only lower the determinant. The share
+    The first centre and spread are medians. Each round fits both to the `SUPPORT` share
+    of vectors that is nearest by the round before; this can only lower the determinant. The share
     is cut at the edge of a bin of distances about 3% wide, so that no cell is
     sorted. A last fit takes in all vectors within the 97.5% limit.
     """
-    estimate = _estimate(vectors, 1.0)
+    estimate = _medians(vectors)
     for _ in range(ROUNDS):
         near = _distances(vectors, estimate).withColumn("bin", F.floor(32 * F.log(F.col("distance") + 1e-6)))
         bins = near.groupBy("cell", "bin").agg(F.count("*").alias("n"))

@@ -217,6 +217,16 @@ def test_quality_rules_count_and_judge(spark):
     assert not got[244].base_failed  # rejected by its distance alone
 
 
+def test_quality_rules_reject_a_crowd_of_copies(spark):
+    rng = random.Random(5)
+    pool = ["".join(rng.choice("aeiklmnst") for _ in range(rng.randint(2, 7))) for _ in range(3000)]
+    good = [" ".join(rng.choices(pool, k=rng.randint(20, 300))) for _ in range(240)]
+    junk = " ".join(w + "$$$" for w in pool[:80])  # made up
+    rows = [(k, t, "s") for k, t in enumerate(good + [junk] * 120)]
+    kept = {r.doc_id for r in quality_rules.judge(documents(spark, rows)).collect() if r.kept}
+    assert kept == set(range(240))
+
+
 def labelled_texts(mark, n=300):
     rng = random.Random(7)
     pool = ["".join(rng.choice("aeiklmnst") for _ in range(5)) for _ in range(500)]
