@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amaka.llm.common import Remembered, held_out, kept_in_worker, labelled_sample, map_batches, table
+from amaka.session import materialize
 
 #: Labelled texts that become examples at most.
 SAMPLE = 10_000
 
-#: Terms of the vectors at most, and the least chi-square value of a term.
-TERMS, ASSOCIATION = 1024, 25.0
+#: Least chi-square value of a term.
+ASSOCIATION = 25.0
 
 #: Lengths of word beginnings.
 BEGINNINGS = range(3, 9)
@@ -160,7 +161,7 @@ class Model(NamedTuple):
 
 
 def choose_terms(examples: DataFrame) -> Vocabulary:
-    """The terms most associated with label 1 in ``examples`` (text, label)."""
+    """All terms associated with label 1 in ``examples`` (text, label)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms_of = Remembered(lambda word: _terms(_letters(word)))
@@ -184,7 +185,6 @@ def choose_terms(examples: DataFrame) -> Vocabulary:
         .withColumn("association", (F.col("toxic") - expected) ** 2 / expected)
         .filter((F.col("toxic") > expected) & (F.col("association") >= ASSOCIATION))
         .orderBy(F.desc("association"), "term")
-        .limit(TERMS)
         .collect()
     )
     return Vocabulary(
@@ -193,7 +193,12 @@ def choose_terms(examples: DataFrame) -> Vocabulary:
 
 
 def fit(examples: DataFrame) -> Model:
-    """Index all rows of ``examples`` (doc_id, text, label), a bounded sample."""
+    """Index all different texts of ``examples`` (doc_id, text, label), a bounded sample.
+
+    Equal texts with one label are one example, so that copies neither make their own
+    words look typical nor outvote other texts.
+    """
+    examples = materialize(examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
     chosen = choose_terms(examples)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

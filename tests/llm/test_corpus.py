@@ -261,6 +261,16 @@ def test_toxicity_finds_inflected_insults(spark):
     assert {r.score for r in toxicity.score_texts(df, nothing).collect()} == {0.0}
 
 
+def test_copies_of_a_long_toxic_text_hide_no_insults(spark):
+    rows = labelled_texts(lambda words, rng: [*words, "Zogwurst"])
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    long = " ".join(f"{a}{b}{c}x" for a in "bcdfghjklm" for b in "aeiouyäöü" for c in "npqrstvwz" for _ in "12")  # made up
+    copies = spark.createDataFrame([(1000 + k, long, 1) for k in range(100)], df.schema)
+    model = toxicity.fit(df.filter("doc_id < 200").union(copies))
+    label = {k: y for k, _, y in rows}
+    assert all((r.score >= 0.3) == label[r.doc_id] for r in toxicity.score_texts(df, model).collect())
+
+
 def test_block_max_search_equals_brute_force():
     rng = np.random.default_rng(2)
     vectors = []
