@@ -9,8 +9,9 @@ as well as copies.
 
 One pass over the corpus gathers document frequencies and the sketch of the
 decomposition, which have the size of the benchmark's vocabulary; a second one
-searches. Words that the benchmark doesn't use can't match, but they count in a
-passage's length, so most passages are ruled out by a sum of weights.
+searches. A text that holds enough of an item also holds some of the item's rarest
+words, so only passages near those are looked up. This rules out no leak, however
+many documents there are.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ COSINE = 0.75
 #: paraphrase has if it also has this share of the answer.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.7
 
+#: Share of an item that its rare words must make up near a leak.
+RARE = 0.15
+
 #: Number of a word that the benchmark doesn't use.
 OTHER = -1
 
@@ -170,19 +174,26 @@ class Searcher:
 
     def __init__(self, benchmark: Benchmark, space: Space):
         self.benchmark, self.space = benchmark, space
-        self.mass = space.idf**2
-        self.inside = np.append(self.mass[:-1], 0.0)
         passages = [
             (k, at, item.words[at : at + PASSAGE])
             for k, item in enumerate(benchmark.items)
             for at in range(0, max(1, len(item.words) - PASSAGE + 1), 2)
         ]
-        self.words = np.concatenate([item.words for item in benchmark.items] or [np.zeros(0, np.int64)])
         self.sizes = np.array([len(item.words) for item in benchmark.items], np.int64)
-        self.begins = np.cumsum(self.sizes) - self.sizes
         self.owner = np.array([(k, at) for k, at, _ in passages], np.int64).reshape(-1, 2)
         vectors = [space.places[words].sum(axis=0) for _, _, words in passages]
         self.vectors = self._unit(np.array(vectors, np.float32).reshape(-1, LATENT))
+        # a leak lacks at most n - least of an item's n words, so of its n - least + needed
+        # rarest ones it has at least those needed
+        self.needed = np.ceil(RARE * self.sizes).astype(np.int64)
+        self.reach = self.sizes + 2 * self._room(self.sizes)
+        rare = self.sizes - np.ceil(PARAPHRASE * self.sizes - 1e-9).astype(np.int64) + self.needed
+        chosen = [i.words[np.argsort(-space.idf[i.words], kind="stable")[:n]] for i, n in zip(benchmark.items, rare, strict=True)]
+        terms = np.concatenate([*chosen, np.zeros(0, np.int64)])
+        order = np.argsort(terms, kind="stable")
+        self.rare_in = np.repeat(np.arange(len(rare)), rare)[order]
+        self.uses = np.bincount(terms, minlength=len(space.idf))
+        self.first_use = np.cumsum(self.uses) - self.uses
 
     @staticmethod
     def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -193,44 +204,54 @@ class Searcher:
         words = self.benchmark.numbers(text)
         if not len(self.owner) or not (words != OTHER).any():
             return []
-        mass = np.concatenate([[0.0], np.cumsum(self.mass[words])])
-        inside = np.concatenate([[0.0], np.cumsum(self.inside[words])])
-        starts = np.arange(0, max(1, len(words) - PASSAGE + 1), STRIDE)
-        ends = np.minimum(starts + PASSAGE, len(words))
-        # the cosine with any passage of the benchmark is at most the share of its words
-        starts = starts[inside[ends] - inside[starts] >= COSINE**2 * (mass[ends] - mass[starts])]
         best: dict[int, tuple[float, float]] = {}
-        for block in range(0, len(starts), 256):
-            some = starts[block : block + 256]
-            place = np.minimum(some[:, None] + np.arange(PASSAGE), len(words) - 1)
-            near = self._unit(self.space.places[words[place]].sum(axis=1)) @ self.vectors.T >= COSINE
-            hits, passages = np.nonzero(near)
-            if not len(hits):
-                continue
-            # where an item would start, to the nearest few words
-            items, inner = self.owner[passages].T
-            pairs = np.unique((some[hits] - inner) // 8 * len(self.sizes) + items)
-            spots, items = np.divmod(pairs, len(self.sizes))
-            begins = np.flatnonzero(np.diff(spots, prepend=spots[0] - 1))
-            for spot, likely in zip(spots[begins] * 8, np.split(items, begins[1:]), strict=True):
-                for k in self._likely(words, likely, spot):
+        present = np.zeros(len(self.space.idf), bool)
+        for k, begin, end in self._near_rare_words(words):
+            item = self.benchmark.items[k].words
+            present[words[begin:end]] = True
+            shared = np.count_nonzero(present[item])
+            present[words[begin:end]] = False
+            if shared >= PARAPHRASE * len(item):
+                for spot in self._spots(words, k, begin, min(end, len(words))):
                     self._compare(words, k, spot, best)
         return [(self.benchmark.items[k].item_id, *shares) for k, shares in sorted(best.items())]
 
+    def _near_rare_words(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items with enough of their rare words close together, and where these stretches begin and end."""
+        uses = self.uses[words]
+        total = np.cumsum(uses)
+        items = self.rare_in[np.arange(total[-1]) + np.repeat(self.first_use[words] - total + uses, uses)]
+        # what fits in an item's reach lies in two neighbouring stretches of that length
+        stretch = np.repeat(np.arange(len(words)), uses) // self.reach[items]
+        keys, found = np.unique(items * (len(words) + 2) + stretch, return_counts=True)
+        following = np.append(np.where(np.diff(keys) == 1, found[1:], 0), 0)[: len(keys)]
+        items, stretch = np.divmod(keys, len(words) + 2)
+        enough = found + following >= self.needed[items]
+        # the rare words may also begin in an otherwise empty stretch before
+        items, stretch = items[enough], stretch[enough]
+        reach = self.reach[items]
+        return zip(items.tolist(), (np.maximum(0, stretch - 1) * reach).tolist(), ((stretch + 2) * reach).tolist(), strict=True)
+
+    @staticmethod
+    def _room(size):
+        """Words before and after an item of ``size`` words that are compared with it."""
+        return 8 + size // 4
+
     def _region(self, words: np.ndarray, start: int, size: int) -> np.ndarray:
         """The words around an item of ``size`` words that begins near ``start``."""
-        room = 8 + size // 4
+        room = self._room(size)
         return words[max(0, start - room) : max(0, start + size + room)]
 
-    def _likely(self, words: np.ndarray, items: np.ndarray, start: int) -> list[int]:
-        """Those of ``items`` that have enough of their words, in any order, near ``start``."""
-        sizes = self.sizes[items]
-        near = np.zeros(len(self.mass), bool)
-        near[self._region(words, start, sizes.max())] = True
-        begins = np.cumsum(sizes) - sizes
-        at = np.arange(sizes.sum()) + np.repeat(self.begins[items] - begins, sizes)
-        shared = np.add.reduceat(near[self.words[at]], begins, dtype=np.int64)
-        return items[shared >= PARAPHRASE * sizes].tolist()
+    def _spots(self, words: np.ndarray, k: int, begin: int, end: int) -> list[int]:
+        """Where item ``k`` would start, to the nearest few words, by its passages' latent neighbours."""
+        if self.sizes[k] < PASSAGE:  # a passage would hold more than the item
+            return list(range(begin, end, 8))
+        starts = np.arange(begin, max(begin + 1, end - PASSAGE + STRIDE), STRIDE)
+        place = np.minimum(starts[:, None] + np.arange(PASSAGE), len(words) - 1)
+        own = slice(*np.searchsorted(self.owner[:, 0], [k, k + 1]))
+        near = self._unit(self.space.places[words[place]].sum(axis=1)) @ self.vectors[own].T >= COSINE
+        hits, passages = np.nonzero(near)
+        return sorted(set(((starts[hits] - self.owner[own, 1][passages]) // 8 * 8).tolist()))
 
     def _compare(self, words: np.ndarray, k: int, start: int, best: dict[int, tuple[float, float]]) -> None:
         item = self.benchmark.items[k]

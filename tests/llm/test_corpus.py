@@ -303,6 +303,24 @@ def test_leaks_are_copies_and_paraphrases(spark, corpus):
     assert decontamination.leaks(documents(spark, rows), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("documents_seen", [1e3, 1e9])
+def test_leaks_are_found_among_any_number_of_documents(documents_seen):
+    rng = random.Random(6)
+    pool = [f"w{k}" for k in range(600)]
+    items = [(k, " ".join(rng.choices(pool, k=rng.choice([6, 15, 18, 40]))), None) for k in range(60)]
+    benchmark = decontamination.Benchmark(items)
+    share = np.random.default_rng(6).uniform(0.01, 0.3, len(benchmark.term))
+    idf = np.append(np.log(1 / share), np.log(1 + documents_seen)) + 0.2
+    places = np.random.default_rng(7).standard_normal((len(idf), decontamination.LATENT)) * idf[:, None]
+    places[-1] = 0
+    searcher = decontamination.Searcher(benchmark, decontamination.Space(idf, places.astype(np.float32)))
+    for k, text, _ in items:
+        words = text.split()
+        words[len(words) // 3] = "changed"
+        around = [f"other{i}" for i in range(50)]
+        assert k in {hit[0] for hit in searcher.search(" ".join(around + words + around))}
+
+
 def test_common_subsequence():
     a, b = np.array([1, 2, 3, 4, 2]), np.array([2, 9, 4, 1, 2])
     assert decontamination.common_subsequence(a, b) == 3
