@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
 
-#: Control strings start with < or [; these are their rests, here and in common templates.
-RESTS = r"(?=\||/?s>|/?INST\]|<?/?SYS>)"
+#: What begins a control string, here or in common templates (</s>, [INST], <<SYS>>): the first
+#: character, if the text after it goes on like one, ends before that can be told, or is a backslash.
+CONTROL = r"<(?=\\|\||<|/?s?\z|/?s>)|\[(?=\\|/?\z|/?I)"
 
 #: Tokens that one unit of an attachment expands to: a tile of an image, a
 #: second of audio, a page of a document.
@@ -28,12 +29,16 @@ PART = "struct<type:string,text:string,ref:string,units:double>"
 
 
 def escape(text: Column) -> Column:
-    """Put one more backslash after the first character of every control string."""
-    return F.regexp_replace(text, r"([<\[])(\\*)" + RESTS, r"$1$2\\")
+    """Put a backslash after the first character of every control string.
+
+    No other < or [ is followed by a backslash then, so every text can be read back, also after
+    it was joined to others.
+    """
+    return F.regexp_replace(text, f"(?:{CONTROL})", r"$0\\")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"([<\[])(\\*)\\" + RESTS, "$1$2")
+    return F.regexp_replace(text, r"([<\[])\\", "$1")
 
 
 def text_part(text: Column) -> Column:
