@@ -18,10 +18,12 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,11 +31,19 @@ from tokenizers import Tokenizer
 from amaka.llm.common import kept_in_worker, lookup_side, table
 from amaka.session import materialize, run_folder
 
-#: Text bytes that make up a shard.
-SHARD_BYTES = 8 << 20
+#: Text bytes that make up a shard: they grow with the input, so that there are no more than
+#: some thousand shards until they reach the upper limit.
+SHARD_BYTES = 8 << 20, 128 << 20
+SHARDS = 4096
 
-#: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 300_000
+#: Words that a worker learns before it forgets those that it hasn't met since it last forgot.
+KNOWN_WORDS = 150_000
+
+#: Texts that are encoded together.
+TEXTS = 2048
+
+#: Longer words are forgotten after the texts in which they stand.
+REPEATED = 24
 
 #: Unknown words that are encoded together.
 LINE = 64
@@ -44,6 +54,9 @@ NULL_KEY = -(1 << 63)
 #: Letters and the ASCII marks after them (no apostrophe), encoded apart.
 LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
+#: Up to here, lower case is a matter of single letters.
+LATIN_END = "\u0130"
+
 TRAILER = 6  # int64 fields that close an index
 
 
@@ -58,27 +71,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.passing: list[str] = []
         suffix = json.loads(spec)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
+        self.lowers = '"Lowercase"' in json.dumps(json.loads(spec).get("normalizer"))
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _learn(self, words: Iterable[str]) -> None:
-        new, marked = set(), {}  # words with marks after their letters, and where those begin
+        parts = {}  # what each word is made of: its letters and the marks after them, or itself
         for word in words:
+            letters, marks = word, None
             if not word.isalpha() and (found := LETTERS_AND_MARKS.fullmatch(word)):
-                marked[word] = at = found.end(1)
-                new.add(word[:at])
-                new.add(word[at:])
-            else:
-                new.add(word)
-        new -= self.known.keys()
+                letters, marks = found.groups()
+            if self.lowers and letters.isalpha() and max(letters) < LATIN_END:
+                letters = letters.lower()
+            parts[word] = (letters, marks) if marks else (letters,)
+        new = {part for own in parts.values() for part in own} - self.known.keys()
         letters = [w for w in new if w.lower().isalpha()]
         alone = self._learn_together(letters) + list(new.difference(letters))
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        for word, at in marked.items():
-            self.known[word] = self.known[word[:at]] + self.known[word[at:]]
+        for word, own in parts.items():
+            if word not in self.known:
+                self.known[word] = b"".join(map(self.known.__getitem__, own))
+        self.passing += [word for word in new.union(parts) if len(word) > REPEATED]
 
     def _learn_together(self, words: list[str]) -> list[str]:
         """Encode words of letters many at a time; return those that must be encoded alone.
@@ -101,16 +119,25 @@ class WordEncoder:
                 start = end
         return alone
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The ids of each text as little-endian bytes."""
-        split = [t.encode().split() for t in texts]  # bytes: ASCII white space only
-        split = [b"\n".join(words).decode().split("\n") if words else [] for words in split]
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        missing = set().union(*split) - self.known.keys()
-        if missing:
-            self._learn(missing)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known, self.older = {}, self.known
+        missing = set(words) - self.known.keys()
+        met = missing & self.older.keys()
+        self.known.update((word, self.older[word]) for word in met)
+        if len(met) < len(missing):
+            self._learn(missing - met)
+        ids = pa.array([self.known[word] for word in words], pa.binary()).take(coded.indices)
+        for word in self.passing:
+            self.known.pop(word, None)
+        self.passing.clear()
+        first_words = split.offsets.to_numpy() - split.offsets[0].as_py()
+        starts = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)[first_words] if len(ids) else np.zeros(len(texts) + 1, np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(starts.tobytes()), ids.buffers()[2]])
 
 
 def _mix(keys: np.ndarray, seed: int | np.ndarray) -> np.ndarray:
@@ -204,16 +231,25 @@ class Shard:
         key = int(self.keys[number])
         return Record(None if key == NULL_KEY else key, start, self.ids[start : int(self.ends[number])])
 
-    def __iter__(self) -> Iterator[Record]:
-        return map(self.record, range(len(self.keys)))
+    def first_records(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's first record, or -1 if the shard doesn't hold it."""
+        if not len(self.slots):
+            return np.full(len(keys), -1)
+        first, mark = self.slots[slots_of(keys, self.seeds, len(self.slots))].T
+        return np.where(mark == (_mix(keys, 1 << 20) >> np.uint64(32)).astype(np.int64), first, -1)
 
     def find(self, doc_id: int | None) -> Record | None:
         """The first record of a document, or None if the shard doesn't hold it."""
-        if not len(self.slots):
-            return None
-        key = np.array([NULL_KEY if doc_id is None else doc_id], np.int64)
-        first, mark = self.slots[slots_of(key, self.seeds, len(self.slots))[0]]
-        return self.record(int(first)) if mark == int(_mix(key, 1 << 20)[0] >> np.uint64(32)) else None
+        [first] = self.first_records(np.array([NULL_KEY if doc_id is None else doc_id], np.int64))
+        return self.record(int(first)) if first >= 0 else None
+
+    def __iter__(self) -> Iterator[Record]:
+        """All records, each document looked up by its key; its repeated records follow the first."""
+        keys, repeats = np.unique(self.keys, return_counts=True)
+        for key, first, n in zip(keys.tolist(), self.first_records(keys).tolist(), repeats.tolist(), strict=True):
+            if first < 0 or self.keys[first] != key:
+                raise ValueError(f"the index doesn't lead to document {key}")
+            yield from map(self.record, range(first, first + n))
 
 
 def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1) -> None:
@@ -230,23 +266,24 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
     dtype = WordEncoder(spec).dtype
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_bytes = min(max(SHARD_BYTES[0], size // SHARDS), SHARD_BYTES[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, sizes = kept_in_worker(WordEncoder, spec), [], []
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
-                ids = encoder.encode(part.column(1).to_pylist())
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                ids = encoder.encode(part.column(1))
                 keys += [NULL_KEY if k is None else k for k in part.column(0).to_pylist()]
-                sizes += [len(x) // dtype.itemsize + 1 for x in ids]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["value"])
+                sizes += (pc.binary_length(ids).to_numpy() // dtype.itemsize + 1).tolist()
+                yield pa.RecordBatch.from_arrays([ids], ["value"])
         if keys:
             index = build_index(np.array(keys, np.int64), np.cumsum(sizes), dtype.itemsize)
             yield pa.RecordBatch.from_arrays([pa.array([index], pa.binary())], ["value"])
 
     end = int(end_id).to_bytes(dtype.itemsize, "little").decode("latin-1")
     (
-        rows.repartitionByRange(int(size // SHARD_BYTES) + 1, "doc_id", F.xxhash64("text"))
+        rows.repartitionByRange(int(size // shard_bytes) + 1, "doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .mapInArrow(run, "value binary")
         .select(F.col("value").cast("string"))
@@ -267,8 +304,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for number, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 shard = Shard(content.as_buffer())
-                for start in range(0, len(shard.keys), 512):
-                    found = [shard.record(k) for k in range(start, min(start + 512, len(shard.keys)))]
+                for found in batched(shard, 512):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([number] * len(found), pa.int64()),
