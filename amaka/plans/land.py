@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amaka.functions.columns import log_positive
+from amaka.operators.absorb import absorbed_ols
 from amaka.operators.order_stats import exact_quantiles
 from amaka.operators.regression import ols
 from amaka.operators.relational import attach_row, first_by_min
+from amaka.operators.scan import forward_fill
 from amaka.plans.cleaning import cover_rows, parcel_rows
 from amaka.plans.panel import CPI
 from amaka.session import materialize, run_folder
@@ -140,8 +142,7 @@ def fill_prices(
     Steps: cell median; forward fill within each fill group in (wave, src_row)
     order, each pass seeing the fills before it (rows with a missing group
     key untouched); then county, district and national medians of the
-    training prices. Each forward-fill window is one trait group of one
-    county, so no window holds more than a county's parcels.
+    training prices. Groups of any size are filled slice by slice.
     """
     cells = price_cells(training, model.cell)
     p = parcels.where(F.col("wave").isin(*model.apply_waves))
@@ -151,16 +152,9 @@ def fill_prices(
     )
     counts = [("cell", F.count_if(F.col("price").isNull()))]
     for i, group in enumerate(model.fill_groups, 1):
-        has_key = F.lit(True)
-        for g in group:
-            has_key = has_key & F.col(g).isNotNull()
-        w = Window.partitionBy(*group).orderBy("wave", "src_row").rowsBetween(Window.unboundedPreceding, 0)
-        filled = F.last("price", ignorenulls=True).over(w)
-        new = F.when(F.col("price").isNull() & has_key, filled).otherwise(F.col("price"))
-        p = p.withColumn("__new", new)
-        p = p.withColumn(
-            "source", F.when(F.col("source").isNull() & F.col("__new").isNotNull(), F.lit(f"fill{i}")).otherwise(F.col("source"))
-        ).withColumn("price", F.col("__new")).drop("__new")
+        p = forward_fill(materialize(p), "price", group, ["wave", "src_row"])
+        new = F.col("source").isNull() & F.col("price").isNotNull()
+        p = p.withColumn("source", F.when(new, F.lit(f"fill{i}")).otherwise(F.col("source")))
         counts.append((f"fill{i}", F.count_if(F.col("price").isNull())))
     for level, key in (("county", "county"), ("district", "district_code")):
         med = exact_quantiles(training.where(F.col(key).isNotNull()), "price", [0.5], [key]).select(
@@ -390,3 +384,21 @@ def land_value_2009_model(spark: SparkSession, root: str) -> DataFrame:
         "price_2010_model",
         (F.col("size") * F.col("price_2010_model")).alias("land_value_2010_model"),
     )
+
+
+#: Parcel traits whose premiums are estimated, by wave.
+PREMIUM_TRAITS = {
+    2009: ("quality", "usage_b", "tenure", "topography", "certificate"),
+    2010: ("quality", "distance", "tenure", "water_source", "topography", "usage_a", "certificate"),
+}
+
+
+def land_trait_premiums(spark: SparkSession, root: str) -> DataFrame:
+    """What each parcel trait adds to the price per acre among parcels of the same county and district."""
+    parcels, rows = materialize(parcels_with_area(spark, root)), []
+    for wave, traits in PREMIUM_TRAITS.items():
+        fit = absorbed_ols(training_parcels(parcels, wave), "price", traits, ["district_code", "county"])
+        rows += [(wave, *term, fit.nobs, fit.groups, fit.r2, fit.adj_r2) for term in fit.terms]
+    return spark.createDataFrame(
+        rows, "wave int, term string, coef double, se double, nobs long, n_places long, r2 double, adj_r2 double"
+    )
