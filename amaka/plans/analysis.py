@@ -17,13 +17,11 @@ from amaka.operators.relational import attach_row
 from amaka.plans import accounts, crops, farm, insurance
 from amaka.plans.cleaning import household_geo
 from amaka.plans.panel import cpi_table, deflate, panel_index
-from amaka.plans.reports import drop_outliers, trim_to_null
+from amaka.plans.sample import INCOME, WEALTH, Cut, always, blank, household_values, limits_of, mark_sample
 from amaka.session import materialize, run_folder
 from amaka.sources.tables import read_table
 
 KEY = ["hh", "wave"]
-INCOME = ["wage_total", "bs_profit", "profit_lvstk", "revenue_food_district"]
-WEALTH = ["asset_value", "farm_wealth", "land_value"]
 TOTALS = {"ctotal": "lnc", "cfood": "lncfood", "inctotal": "lny", "wtotal": "lnw"}
 
 
@@ -34,23 +32,20 @@ def shifted(value: str, by: list[str], rows: DataFrame, out: str) -> DataFrame:
     return joined.withColumn(out, log_positive(F.col(value) + F.abs("__min"))).drop("__min")
 
 
+#: Other income is blanked above these percentiles.
+OTHER_INCOME = [Cut("other_inc", {}, always(0.99, y2011=0.995, y2015=0.995))]
+
+
 def analysis_rows(rows: DataFrame, cpi: DataFrame) -> DataFrame:
-    """Trim, deflate and scale joined household accounts.
+    """The households of ``rows`` that enter the analysis, deflated, per head and in logs.
 
-    The order matters, since each cut is made on what the one before left:
-    extreme parts of wealth and income are blanked, households with extreme
-    earnings dropped, totals formed and brought to 2013 dollars, households
-    with extreme totals or without consumption or income dropped, and totals
-    put per head and in logs.
+    ``rows`` holds joined household accounts (see `mark_sample`), which are written once. Money is
+    brought to 2013 dollars after the cuts, whose limits are taken wave by wave.
     """
-    rows = trim_to_null(rows, ["asset_value", "farm_wealth"], hq=0.99)
-    rows = trim_to_null(rows, ["other_inc"], hq=0.99)
-    rows = trim_to_null(rows, ["profit_lvstk"], lq=0.025, hq=0.975)
-    rows = drop_outliers(rows, {"wage_total": (None, 0.975), "bs_profit": (0.025, 0.975)})
-    rows = rows.withColumns({"inctotal": zero_to_null(row_sum(INCOME)), "wtotal": row_sum(WEALTH, "zero")})
+    rows, _ = mark_sample(rows)
+    rows = blank(rows, limits_of(rows, OTHER_INCOME, "other income"), {"other_inc": ["other_inc"]})
+    rows = rows.where("kept = 1").drop("kept", "round", "reason", "n_copies")
     rows = deflate(rows, ["ctotal", "cfood", "cnodur", "cdur", "other_inc", *INCOME, *WEALTH, "inctotal", "wtotal"], cpi)
-    rows = drop_outliers(rows, {"ctotal": (0.01, 0.99), "inctotal": (0.01, 0.995), "wtotal": (0.01, 0.99)})
-    rows = rows.dropna(subset=["ctotal", "inctotal"])
     heads = {f"{c}_cap": F.try_divide(F.col(c), F.col("familysize")) for c in ("ctotal", "inctotal", "wtotal")}
     rows = materialize(rows.withColumns(heads))
     return reduce(lambda df, item: shifted(item[0], ["wave"], df, item[1]), TOTALS.items(), rows)
@@ -60,10 +55,9 @@ def assemble_wave_table(spark: SparkSession, root: str) -> DataFrame:
     """One analysis row per household and wave: place, traits, consumption, income and wealth."""
     parts = [
         accounts.household_demographics(spark, root),
-        accounts.household_consumption(spark, root).select(*KEY, "ctotal", "cfood", "cnodur", "cdur"),
-        farm.total_wealth(spark, root).select(*KEY, *WEALTH),
-        farm.income_aggregate(spark, root).select(*KEY, *INCOME),
+        accounts.household_consumption(spark, root).select(*KEY, "cfood", "cnodur", "cdur"),
         accounts.other_income_totals(spark, root).select(*KEY, "other_inc"),
+        household_values(spark, root).drop("urban"),
     ]
     cover = household_geo(spark, root)
     return analysis_rows(reduce(lambda a, b: a.join(b, KEY, "left"), parts, cover), cpi_table(spark))
