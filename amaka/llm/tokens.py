@@ -37,10 +37,10 @@ SHARD_BYTES = 8 << 20, 128 << 20
 SHARDS = 4096
 
 #: Words that a worker learns before it forgets those that it hasn't met since it last forgot.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 80_000
 
 #: Texts that are encoded together.
-TEXTS = 2048
+TEXTS = 1024
 
 #: Longer words are forgotten after the texts in which they stand.
 REPEATED = 24
@@ -68,6 +68,7 @@ class WordEncoder:
     """
 
     def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own, and threads hold memory
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
