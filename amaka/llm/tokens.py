@@ -14,11 +14,10 @@ file behind.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
-import re
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,13 +35,13 @@ from amaka.session import materialize, run_folder
 SHARD_BYTES = 8 << 20, 128 << 20
 SHARDS = 4096
 
-#: Words that a worker learns before it forgets those that it hasn't met since it last forgot.
-KNOWN_WORDS = 80_000
+#: Bytes of words and ids that a worker learns before it forgets those not met since it last forgot.
+KNOWN_BYTES = 8 << 20
 
 #: Texts that are encoded together.
 TEXTS = 1024
 
-#: Longer words are forgotten after the texts in which they stand.
+#: Words of more bytes are forgotten after the texts in which they stand.
 REPEATED = 24
 
 #: Unknown words that are encoded together.
@@ -51,91 +50,127 @@ LINE = 64
 #: A null doc_id is stored as this key.
 NULL_KEY = -(1 << 63)
 
-#: Letters and the ASCII marks after them (no apostrophe), encoded apart.
-LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+#: Letters and the ASCII marks after them (no apostrophe), encoded apart. The dotted capital I
+#: isn't among them: its lower case ends with a mark.
+LETTERS_AND_MARKS = r"^(?P<letters>[^\P{L}\x{130}]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
-#: Up to here, lower case is a matter of single letters.
-LATIN_END = "\u0130"
+#: Words whose lower case is a matter of single letters.
+LATIN = r"^[A-Za-z\x{AA}\x{B5}\x{BA}\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}]+$"
 
 TRAILER = 6  # int64 fields that close an index
 
 
+class Words(NamedTuple):
+    """Distinct words and the ids of each as little-endian bytes."""
+
+    words: pa.StringArray
+    ids: pa.BinaryArray
+
+    @classmethod
+    def none(cls) -> Words:
+        return cls(pa.array([], pa.string()), pa.array([], pa.binary()))
+
+    def and_also(self, *others: Words) -> Words:
+        return Words(*map(pa.concat_arrays, zip(self, *others, strict=True)))
+
+    def where(self, mask: pa.BooleanArray) -> Words:
+        return Words(self.words.filter(mask), self.ids.filter(mask))
+
+    def known(self, words: pa.StringArray) -> tuple[Words, pa.StringArray]:
+        """Those of ``words`` that are here, and the others."""
+        at = pc.index_in(words, value_set=self.words)
+        here = at.is_valid()
+        return Words(words.filter(here), self.ids.take(at.drop_null())), words.filter(pc.invert(here))
+
+
+def without_idle_steps(spec: dict) -> dict | None:
+    """The tokenizer without the steps that leave words of lower-case Latin letters as they are.
+
+    None if it may have other steps.
+    """
+    normal = (spec.get("normalizer") or {}).get("normalizers", [])
+    before = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    idle = all(step["type"] in ("NFC", "Lowercase") or step.get("pattern") == {"Regex": r"\s+"} for step in normal)
+    if not idle or [step["type"] for step in before] != ["Split", "ByteLevel"]:
+        return None
+    steps = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, before[1]]}
+    return spec | {"normalizer": None, "pre_tokenizer": steps, "added_tokens": []}
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins letters to marks or white space.
 
     Such a tokenizer gives a text the ids of its words one after another, so
-    the library encodes each distinct word once.
+    the library encodes each distinct word once. Words are kept in Arrow arrays,
+    which take a fraction of the memory of Python strings.
     """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own, and threads hold memory
         self.tokenizer = Tokenizer.from_str(spec)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.passing: list[str] = []
-        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        self.recent = Words.none()
+        self.older = Words.none()
+        parts = json.loads(spec)
+        self.lowers = '"Lowercase"' in json.dumps(parts.get("normalizer"))
+        short = without_idle_steps(parts) if self.lowers else None
+        self.latin_tokenizer = Tokenizer.from_str(json.dumps(short)) if short else self.tokenizer
+        suffix = parts["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
-        self.lowers = '"Lowercase"' in json.dumps(json.loads(spec).get("normalizer"))
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def _learn(self, words: Iterable[str]) -> None:
-        parts = {}  # what each word is made of: its letters and the marks after them, or itself
-        for word in words:
-            letters, marks = word, None
-            if not word.isalpha() and (found := LETTERS_AND_MARKS.fullmatch(word)):
-                letters, marks = found.groups()
-            if self.lowers and letters.isalpha() and max(letters) < LATIN_END:
-                letters = letters.lower()
-            parts[word] = (letters, marks) if marks else (letters,)
-        new = {part for own in parts.values() for part in own} - self.known.keys()
-        letters = [w for w in new if w.lower().isalpha()]
-        alone = self._learn_together(letters) + list(new.difference(letters))
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        for word, own in parts.items():
-            if word not in self.known:
-                self.known[word] = b"".join(map(self.known.__getitem__, own))
-        self.passing += [word for word in new.union(parts) if len(word) > REPEATED]
-
-    def _learn_together(self, words: list[str]) -> list[str]:
-        """Encode words of letters many at a time; return those that must be encoded alone.
+    def _learn(self, words: pa.StringArray) -> Words:
+        """Encode new words, each as its letters and the marks after them if it has no other parts."""
+        split = pc.extract_regex(words, LETTERS_AND_MARKS)
+        simple = split.is_valid()
+        letters, marks = split.filter(simple).flatten()
+        if self.lowers:
+            letters = pc.if_else(pc.match_substring_regex(letters, LATIN), pc.utf8_lower(letters), letters)
+        parts, new = self.recent.known(pc.unique(letters))
+        latin = pc.match_substring_regex(new, LATIN)
+        parts = parts.and_also(
+            self._encode_lines(self.latin_tokenizer, new.filter(latin)),
+            self._encode_lines(self.tokenizer, new.filter(pc.invert(latin))),
+        )
+        ends = self._encode_each(pc.unique(marks))
+        ids = pc.binary_join_element_wise(
+            parts.ids.take(pc.index_in(letters, value_set=parts.words)), ends.ids.take(pc.index_in(marks, value_set=ends.words)), b""
+        )
+        return Words(words.filter(simple), ids).and_also(self._encode_each(words.filter(pc.invert(simple))))
+
+    def _encode_each(self, words: pa.StringArray) -> Words:
+        found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return Words(words, pa.array([np.array(f.ids, self.dtype).tobytes() for f in found], pa.binary()))
+
+    def _encode_lines(self, tokenizer: Tokenizer, words: pa.StringArray) -> Words:
+        """Encode words of letters many at a time.
 
         Each word has at least one id that ends a word. If a line has just one for
-        each of its words, they tell where its words end.
+        each of its words, they tell where its words end; other lines are encoded word by word.
         """
-        lines = [words[k : k + LINE] for k in range(0, len(words), LINE)]
-        encoded = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
-        alone = []
-        for line, found in zip(lines, encoded, strict=True):
-            ids = np.array(found.ids, self.dtype)
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize
-            if len(ends) != len(line):
-                alone += line
-                continue
-            data, start = ids.tobytes(), 0
-            for word, end in zip(line, ends.tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end
-        return alone
+        lines = [" ".join(words[k : k + LINE].to_pylist()) for k in range(0, len(words), LINE)]
+        found = [np.array(f.ids, self.dtype) for f in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        sizes = np.minimum(LINE, len(words) - LINE * np.arange(len(lines)))
+        clear = np.array([np.count_nonzero(self.ends_word[ids]) for ids in found], int) == sizes
+        ids = np.concatenate([np.zeros(0, self.dtype), *itertools.compress(found, clear)])
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int32) * np.int32(self.dtype.itemsize)
+        coded = pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(ids.tobytes())])
+        told = pa.array(np.repeat(clear, sizes), pa.bool_())
+        return Words(words.filter(told), coded).and_also(self._encode_each(words.filter(pc.invert(told))))
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The ids of each text as little-endian bytes."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        missing = set(words) - self.known.keys()
-        met = missing & self.older.keys()
-        self.known.update((word, self.older[word]) for word in met)
-        if len(met) < len(missing):
-            self._learn(missing - met)
-        ids = pa.array([self.known[word] for word in words], pa.binary()).take(coded.indices)
-        for word in self.passing:
-            self.known.pop(word, None)
-        self.passing.clear()
+        if self.recent.words.nbytes + self.recent.ids.nbytes > KNOWN_BYTES:
+            self.recent, self.older = Words.none(), self.recent
+        recent, missing = self.recent.known(coded.dictionary)
+        met, new = self.older.known(missing)
+        fresh = met.and_also(self._learn(new))
+        here = recent.and_also(fresh)
+        self.recent = self.recent.and_also(fresh.where(pc.less_equal(pc.binary_length(fresh.words), REPEATED)))
+        ids = here.ids.take(pc.index_in(coded.dictionary, value_set=here.words)).take(coded.indices)
         first_words = split.offsets.to_numpy() - split.offsets[0].as_py()
         starts = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)[first_words] if len(ids) else np.zeros(len(texts) + 1, np.int32)
         return pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(starts.tobytes()), ids.buffers()[2]])
@@ -305,7 +340,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for number, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 shard = Shard(content.as_buffer())
-                for found in batched(shard, 512):
+                for found in itertools.batched(shard, 512):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([number] * len(found), pa.int64()),
