@@ -261,3 +261,29 @@ def approx_gini(df: DataFrame, value: str, by: Sequence[str] = (), slices: int =
     )
     denom = F.col("n") * F.col("__sx")
     return agg.select(*keys, F.when(denom != 0, F.col("__num") / denom).alias("gini"), F.col("n").cast("long"))
+
+
+def middle_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The values around the middle of each group, from which `median` and `median_of_others` follow.
+
+    Columns ``by..., n, middle``: ``middle`` holds the values at the 0-based places
+    (n-2)/2, (n-1)/2, n/2 and (n+1)/2, rounded down, in ascending order (null where there are none).
+    """
+    v, below, n = F.col(value), F.col("below"), F.col("n")
+    places = [F.floor((n + step) / 2) for step in (-2, -1, 0, 1)]
+    at = [F.max(F.when((below <= place) & (place < below + F.col("cnt")), v)) for place in places]
+    return ranked_values(df, value, by).groupBy(*by).agg(F.max("n").alias("n"), F.array(*at).alias("middle"))
+
+
+def median(middle: Column) -> Column:
+    """A group's median."""
+    return (middle[1] + middle[2]) / 2
+
+
+def median_of_others(middle: Column, own: Column) -> Column:
+    """The median of a group without one row, whose value is ``own``; null if there are no others.
+
+    Taking a row away moves only the places from its own one up, each by one.
+    """
+    shifted = lambda k: F.when(own > middle[k], middle[k]).otherwise(middle[k + 2])
+    return F.when(middle[0].isNotNull() & middle[3].isNotNull(), (shifted(0) + shifted(1)) / 2)
