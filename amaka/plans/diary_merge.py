@@ -1,16 +1,17 @@
 """Merge batches of diary lines into the canonical diary table.
 
-The store is a sequence of merges, each partitioned by wave. Merging a batch
-validates its lines as the cleaning job does (invalid lines go to a per-batch
-quarantine folder) and keeps one copy per src_row. Only the waves that the batch
-has lines of are written anew: stored lines whose src_row the batch carries are
-replaced by the batch's line, and new src_row are inserted. The current table
-has each wave as its latest merge left it. A src_row belongs to one wave.
+Merging a batch validates its lines as the cleaning job does: invalid lines go to
+a quarantine folder of the batch, the others to a folder of the merge, by wave. No
+stored line is read or written again for that. The table itself is written when
+all waiting batches are merged: each wave that they have lines of is written anew,
+once, and holds the latest line of every src_row. Reading lines before that gives
+the same rows. A src_row belongs to one wave.
 
 Progress is the set of merge folders, ``merge=<order>-<batch id>``. A batch is
 skipped only if it was merged itself, so a batch of an earlier month that
-arrives late is merged when it comes. A half-written merge has no ``_SUCCESS``
-marker and is written again.
+arrives late is merged when it comes. ``table=<order>`` holds the waves that the
+merges up to that one touched since the table before. Half-written folders have no
+``_SUCCESS`` marker and are written again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amaka.plans.cleaning import canonical_diary_lines, dedupe_copies, diary_reason
@@ -67,38 +68,67 @@ def merges(spark: SparkSession, store: str) -> list[Merge]:
     return sorted(found)
 
 
+def tables(spark: SparkSession, store: str) -> dict[int, int]:
+    """The merge up to which each wave's lines were last written as a table."""
+    orders = sorted(int(name) for name in _children(spark, store, "table") if _done(spark, f"{store}/table={name}"))
+    return {int(wave): order for order in orders for wave in _children(spark, f"{store}/table={order}", "wave")}
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The line of each src_row from its latest merge (``merged``)."""
+    # Dealt out first, so that lines are sorted once, next to their copies.
+    newest = Window.partitionBy("src_row").orderBy(F.desc("merged"))
+    ranked = lines.repartition("src_row").withColumn("__n", F.row_number().over(newest))
+    return ranked.where("__n = 1").drop("__n", "merged")
+
+
 def current_lines(spark: SparkSession, store: str, waves: Iterable[int] | None = None) -> DataFrame | None:
-    """The merged lines of ``waves`` (all if None), each wave from its latest merge."""
-    latest = {wave: merge for merge in merges(spark, store) for wave in merge.waves}
-    wanted = latest.keys() if waves is None else latest.keys() & set(waves)
-    parts = [
-        spark.read.parquet(merge.path(store)).where(F.col("wave").isin([w for w in wanted if latest[w] == merge]))
-        for merge in sorted({latest[w] for w in wanted})
-    ]
-    return reduce(DataFrame.unionByName, parts) if parts else None
+    """The merged lines of ``waves`` (all if None): their tables and what was merged since."""
+    written, done = tables(spark, store), merges(spark, store)
+    known = written.keys() | {w for m in done for w in m.waves}
+    wanted = known if waves is None else known & set(waves)
+    folders = [(k, f"{store}/table={k}", {w for w in wanted if written.get(w) == k}) for k in sorted(set(written.values()))]
+    waiting = [(m.order, m.path(store), {w for w in wanted & set(m.waves) if m.order > written.get(w, -1)}) for m in done]
+    parts, schema = [], None
+    for order, path, of in folders + waiting:
+        if of:
+            lines = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+            schema = lines.schema
+            parts.append(lines.where(F.col("wave").isin(sorted(of))).withColumn("merged", F.lit(order)))
+    if not parts:
+        return None
+    lines = reduce(DataFrame.unionByName, parts)
+    return latest_lines(lines) if any(of for _, _, of in waiting) else lines.drop("merged")
 
 
 def merge_batch(spark: SparkSession, store: str, batch_id: int, batch: DataFrame) -> None:
     """Merge one batch after all that were merged before."""
-    checked = dedupe_copies(batch).withColumn("reason", diary_reason())
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch_id}")
+    checked = batch.withColumn("reason", diary_reason())
+    invalid = dedupe_copies(checked.where(F.col("reason").isNotNull()))
+    invalid.write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch_id}")
     lines = canonical_diary_lines(checked.where(F.col("reason").isNull()))
     done = merges(spark, store)
-    touched = [r.wave for r in lines.select("wave").distinct().collect()]
-    state = current_lines(spark, store, touched)
-    if state is not None:
-        kept = state.join(lines.select("src_row"), "src_row", "left_anti")
-        lines = kept.unionByName(lines.select(*state.columns))
     order = done[-1].order + 1 if done else 0
     lines.write.mode("overwrite").partitionBy("wave").parquet(Merge(order, batch_id, ()).path(store))
 
 
+def write_merged(spark: SparkSession, store: str) -> None:
+    """Write the waves anew that were merged into since their table was written."""
+    written = tables(spark, store)
+    done = merges(spark, store)
+    changed = {w for m in done for w in m.waves if m.order > written.get(w, -1)}
+    if changed:
+        table = f"{store}/table={done[-1].order}"
+        current_lines(spark, store, changed).write.mode("overwrite").partitionBy("wave").parquet(table)
+
+
 def merge_batches(spark: SparkSession, store: str, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
     """Merge each ``(batch id, lines)`` that wasn't merged yet, in increasing id order."""
     done = {m.batch_id for m in merges(spark, store)}
     for batch_id, batch in sorted(batches, key=lambda b: b[0]):
         if batch_id not in done:
             merge_batch(spark, store, batch_id, batch)
+    write_merged(spark, store)
     lines = current_lines(spark, store)
     if lines is None:
         raise ValueError("no valid line was merged")
