@@ -30,8 +30,11 @@ CONSUMPTION_COLUMNS = [
 ]
 
 
-def consumption_from_lines(lines: DataFrame) -> DataFrame:
-    """Annual consumption per (hh, wave) from canonical diary lines (one pass)."""
+def consumption_from_lines(lines: DataFrame, **more: F.Column) -> DataFrame:
+    """Annual consumption per (hh, wave) from canonical diary lines (one pass).
+
+    ``more`` names further aggregates of a household's lines.
+    """
     sec = F.col("section")
 
     def total(expr: F.Column) -> F.Column:
@@ -52,6 +55,7 @@ def consumption_from_lines(lines: DataFrame) -> DataFrame:
             "cdur"
         ),
         total(F.when((sec == "food") & F.col("item_code").between(lo, hi), F.col("own_value"))).alias("__animal"),
+        *[a.alias(name) for name, a in more.items()],
     )
     w, m = FOOD_WEEKS, NONDURABLE_MONTHS
     out = agg.select(
@@ -64,6 +68,7 @@ def consumption_from_lines(lines: DataFrame) -> DataFrame:
         (F.col("__animal") * w).alias("c_animal_own"),
         (F.col("__n_gift") * m).alias("__ngift12"),
         (F.col("__n_own") * m).alias("__nown12"),
+        *more,
     )
     out = out.withColumn("cfood", F.col("cfood_purch") + F.col("cfood_own") + F.col("cfood_gift"))
     out = out.withColumn("ctotal", F.col("cfood") + F.col("cnodur"))
@@ -75,7 +80,7 @@ def consumption_from_lines(lines: DataFrame) -> DataFrame:
         }
     )
     out = out.withColumn("ctotal_nogift", F.col("ctotal") - F.col("ctotal_gift"))
-    return out.select(*CONSUMPTION_COLUMNS)
+    return out.select(*CONSUMPTION_COLUMNS, *more)
 
 
 def household_consumption(spark: SparkSession, root: str) -> DataFrame:

@@ -7,14 +7,14 @@ micro-batch, inside ``foreachBatch``:
    folder) and drops every ``src_row`` already stored by an earlier batch,
    so a re-sent copy counts once however late it arrives;
 2. appends the new lines to the line store (partitioned by wave);
-3. recomputes consumption only for the household-waves the new lines touch,
-   from all their stored lines, and writes those rows as a new version.
+3. writes what the new lines add to the consumption of the household-waves that
+   they touch. No stored line is read again for that.
 
 Every write of batch N goes to folders named ``batch_id=N`` and overwrites
 them, and lookups of earlier lines read only ``batch_id < N``. A batch that is
 replayed after a stop (the streaming checkpoint records which batches
 committed) therefore rewrites the same files and never double-counts. The
-current table is the latest version of each (hh, wave): an upsert by key.
+current table merges the changes of each (hh, wave): an upsert by key.
 """
 
 from __future__ import annotations
@@ -39,37 +39,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def household_rows(lines: DataFrame) -> DataFrame:
     """Consumption and latest capture time per (hh, wave) from canonical lines."""
-    cons = consumption_from_lines(lines)
-    last = lines.groupBy(*KEY).agg(F.max("captured_at").alias("last_captured"))
-    return cons.join(last, KEY, "inner").select(*OUTPUT_COLUMNS)
+    return consumption_from_lines(lines, last_captured=F.max("captured_at")).select(*OUTPUT_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    """Fold one micro-batch of raw diary lines into the line store and the version log."""
-    lines_path, versions_path = f"{store}/lines", f"{store}/versions"
-    checked = dedupe_copies(batch).withColumn("reason", diary_reason())
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{store}/quarantine/batch_id={batch_id}"
-    )
-    fresh = canonical_diary_lines(checked.where(F.col("reason").isNull()))
+    """Fold one micro-batch of raw diary lines into the line store and the changes of households."""
+    lines_path = f"{store}/lines"
+    checked = batch.withColumn("reason", diary_reason())
+    invalid = dedupe_copies(checked.where(F.col("reason").isNotNull()))
+    invalid.write.mode("overwrite").parquet(f"{store}/quarantine/batch_id={batch_id}")
+    # Dealt out first, so that lines meet their copies and the stored src_row in one shuffle.
+    valid = checked.where(F.col("reason").isNull()).repartition("src_row")
+    fresh = canonical_diary_lines(dedupe_copies(valid))
     # An explicit schema: a batch with no new lines writes no files to infer one from.
     schema = T.StructType([*fresh.schema.fields, T.StructField("batch_id", T.IntegerType())])
     if _exists(spark, lines_path):
         seen = spark.read.schema(schema).parquet(lines_path).where(F.col("batch_id") < batch_id)
         fresh = fresh.join(seen.select("src_row"), "src_row", "left_anti")
     fresh.write.mode("overwrite").partitionBy("wave").parquet(f"{lines_path}/batch_id={batch_id}")
-    stored = spark.read.schema(schema).parquet(lines_path).where(F.col("batch_id") <= batch_id)
-    touched = stored.where(F.col("batch_id") == batch_id).select(*KEY).distinct()
-    rows = household_rows(stored.join(touched, KEY, "left_semi"))
-    rows.write.mode("overwrite").parquet(f"{versions_path}/batch_id={batch_id}")
+    added = spark.read.schema(schema).parquet(lines_path).where(F.col("batch_id") == batch_id)
+    household_rows(added).write.mode("overwrite").parquet(f"{store}/changes/batch_id={batch_id}")
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The latest version of every (hh, wave): one grouped pass with partial aggregation."""
-    versions = spark.read.parquet(f"{store}/versions").where(F.col("hh").isNotNull())
-    payload = [c for c in OUTPUT_COLUMNS if c not in KEY]
-    latest = versions.groupBy(*KEY).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("__row"))
-    return latest.select(*KEY, *[F.col(f"__row.{c}").alias(c) for c in payload])
+    """Consumption of every (hh, wave): the sums of its changes, and the latest capture time."""
+    changes = spark.read.parquet(f"{store}/changes").where(F.col("hh").isNotNull())
+    sums = [F.sum(c).alias(c) for c in OUTPUT_COLUMNS if c not in (*KEY, "last_captured")]
+    return changes.groupBy(*KEY).agg(*sums, F.max("last_captured").alias("last_captured")).select(*OUTPUT_COLUMNS)
 
 
 def run_stream(spark: SparkSession, source: str, schema, store: str, files_per_trigger: int = 1) -> DataFrame:
