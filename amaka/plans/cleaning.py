@@ -8,6 +8,8 @@ wave under the session's shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,10 +185,14 @@ def dedupe_copies(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["src_row"])
 
 
-def diary_lines(diary: DataFrame) -> DataFrame:
-    """Valid canonical diary lines: copies once, sentinels NULL, invalid lines out."""
-    d = dedupe_copies(diary)
-    return canonical_diary_lines(d.where(diary_reason().isNull()))
+def diary_lines(diary: DataFrame, where: str = "true", columns: Sequence[str] = DIARY_COLUMNS) -> DataFrame:
+    """Valid canonical diary lines: copies once, sentinels NULL, invalid lines out.
+
+    ``where`` picks lines and ``columns`` (with src_row) their columns before copies are
+    looked for, so that only these are shuffled.
+    """
+    lines = canonical_diary_lines(diary.where(diary_reason().isNull()))
+    return dedupe_copies(lines.where(where).select(*columns))
 
 
 def clean_diary(spark: SparkSession, root: str) -> DataFrame:

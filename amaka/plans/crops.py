@@ -290,14 +290,15 @@ def level_medians(rows: DataFrame, value: str, cell: list[str], levels=AREA_LEVE
     """Exact medians of ``value`` per cell at each area level (``level``, ``area``).
 
     Rows are stacked once per level (an area missing at a level drops the row
-    from that level only) and all levels run as one grouped computation.
+    from that level only) and all levels run as one grouped computation. The
+    stack is written once, since ranking reads it twice.
     """
     stacked = rows.withColumn(
         "__lv",
         F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), area_of(lv).alias("area")) for lv in levels])),
     ).select(*cell, value, F.col("__lv.level").alias("level"), F.col("__lv.area").alias("area"))
     stacked = stacked.where((F.col("level") == "nation") | F.col("area").isNotNull())
-    med = exact_quantiles(stacked, value, [0.5], [*cell, "level", "area"]).drop("p")
+    med = exact_quantiles(materialize(stacked.where(F.col(value).isNotNull())), value, [0.5], [*cell, "level", "area"]).drop("p")
     return med.withColumnRenamed("value", "median_price").withColumnRenamed("n", "n_lines")
 
 

@@ -261,9 +261,9 @@ def wage_quintile_bins(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- prices
 def food_unit_values(spark: SparkSession, root: str) -> DataFrame:
-    lines = diary_lines(read_table(spark, root, "diary")).where(
-        (F.col("section") == "food") & (F.col("purch_home_value") > 0) & (F.col("purch_home_qty") > 0)
-    )
+    columns = ["src_row", "hh", "wave", "item_code", "unit_code", "purch_home_value", "purch_home_qty"]
+    bought = "section = 'food' AND purch_home_value > 0 AND purch_home_qty > 0"
+    lines = diary_lines(read_table(spark, root, "diary"), bought, columns)
     lines = lines.select(
         "hh", "wave", "item_code", "unit_code", (F.col("purch_home_value") / F.col("purch_home_qty")).alias("uv")
     )

@@ -41,7 +41,7 @@ def food_kilogram_lines(diary: DataFrame, crop_lines: DataFrame, units: DataFram
     table = materialize(crops.unit_factor_table(crop_lines, units))
     usual = table.select("unit_code", "crop", "consensus").distinct().groupBy("unit_code").agg(F.median("consensus").alias("usual"))
     names = F.create_map(*[F.lit(x) for code in WEIGHED_FOODS for x in (code, farm.FOOD_CROPS[code])])
-    lines = diary_lines(diary).where("section = 'food'").withColumn("crop", F.try_element_at(names, F.col("item_code")))
+    lines = diary_lines(diary, "section = 'food'").withColumn("crop", F.try_element_at(names, F.col("item_code")))
     lines = lines.join(F.broadcast(table.select("wave", "unit_code", "crop", "factor")), ["wave", "unit_code", "crop"], "left")
     lines = lines.join(F.broadcast(units.select("unit_code", "kg_direct")), "unit_code", "left")
     lines = lines.join(F.broadcast(usual), "unit_code", "left")

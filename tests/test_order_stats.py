@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from amaka.operators.order_stats import approx_quantiles, exact_quantiles, gini, quantile_bins
+from amaka.operators.order_stats import approx_quantiles, exact_quantiles, gini, quantile_bins, ranked_values
 
 
 def _rows() -> pd.DataFrame:
@@ -74,3 +74,13 @@ def test_approx_quantiles_stay_within_rank_error(spark):
     for _, r in got[got.g == "big"].iterrows():
         rank = np.searchsorted(x, r["value"], side="right") / len(x)
         assert abs(rank - r["p"]) <= 0.01
+
+
+def test_values_are_shuffled_once_for_ranks_and_once_for_slices(spark):
+    """Totals and offsets meet the values of a slice where they are; missing keys are groups of their own."""
+    rows = [(None, float(x)) for x in range(5)] + [("a", 1.0), ("a", 3.0)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    ranked = ranked_values(df, "x", ["k"])
+    assert {(r.k, r.x): (r.below, r.n) for r in ranked.collect()} == {(None, x): (x, 5) for x in range(5)} | {("a", 1.0): (0, 2), ("a", 3.0): (1, 2)}
+    join = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "<=>" not in join and "coalesce(k" not in join
