@@ -25,11 +25,15 @@ KEY = ["hh", "wave"]
 TOTALS = {"ctotal": "lnc", "cfood": "lncfood", "inctotal": "lny", "wtotal": "lnw"}
 
 
-def shifted(value: str, by: list[str], rows: DataFrame, out: str) -> DataFrame:
-    """``rows`` with ``out``, the log of ``value`` shifted by its absolute minimum in each group of ``by``."""
-    least = rows.groupBy(*by).agg(F.min(value).alias("__min"))
+def shifted(rows: DataFrame, logs: dict[str, str], by: list[str]) -> DataFrame:
+    """``rows`` with the log of each key of ``logs``, under the name it maps to.
+
+    Values are shifted by their absolute minimum in each group of ``by``. All minima are taken in one pass.
+    """
+    least = rows.groupBy(*by).agg(*[F.min(value).alias(f"__min_{value}") for value in logs])
     joined = rows.join(F.broadcast(least), by) if by else attach_row(rows, least)
-    return joined.withColumn(out, log_positive(F.col(value) + F.abs("__min"))).drop("__min")
+    outs = {out: log_positive(F.col(value) + F.abs(f"__min_{value}")) for value, out in logs.items()}
+    return joined.withColumns(outs).drop(*[f"__min_{value}" for value in logs])
 
 
 #: Other income is blanked above these percentiles.
@@ -47,15 +51,13 @@ def analysis_rows(rows: DataFrame, cpi: DataFrame) -> DataFrame:
     rows = rows.where("kept = 1").drop("kept", "round", "reason", "n_copies")
     rows = deflate(rows, ["ctotal", "cfood", "cnodur", "cdur", "other_inc", *INCOME, *WEALTH, "inctotal", "wtotal"], cpi)
     heads = {f"{c}_cap": F.try_divide(F.col(c), F.col("familysize")) for c in ("ctotal", "inctotal", "wtotal")}
-    rows = materialize(rows.withColumns(heads))
-    return reduce(lambda df, item: shifted(item[0], ["wave"], df, item[1]), TOTALS.items(), rows)
+    return shifted(materialize(rows.withColumns(heads)), TOTALS, ["wave"])
 
 
 def assemble_wave_table(spark: SparkSession, root: str) -> DataFrame:
     """One analysis row per household and wave: place, traits, consumption, income and wealth."""
     parts = [
         accounts.household_demographics(spark, root),
-        accounts.household_consumption(spark, root).select(*KEY, "cfood", "cnodur", "cdur"),
         accounts.other_income_totals(spark, root).select(*KEY, "other_inc"),
         household_values(spark, root).drop("urban"),
     ]
@@ -97,8 +99,7 @@ def plot_crop_rows(lines: DataFrame, index: DataFrame, daily_wage: DataFrame) ->
         F.try_divide(F.col("harvest_kg") * F.col("price"), area).alias("output_per_acre"),
     )
     logs = {"inputs": "lnm", "labor_days": "lnl", "crop_area": "lna", "output": "lny", "output_per_acre": "lnyield"}
-    rows = reduce(lambda df, item: shifted(item[0], [], df, item[1]), logs.items(), materialize(rows))
-    return attach_row(rows, daily_wage)
+    return attach_row(shifted(materialize(rows), logs, []), daily_wage)
 
 
 def plot_crop_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -155,9 +155,15 @@ DIARY_COLUMNS = [
 SENTINEL_VALUE = 99999
 
 
+def diary_section() -> F.Column:
+    """A line's section in lower case, without stray white space."""
+    section = F.col("section")
+    return F.when(section.isin(*SECTIONS), section).otherwise(F.lower(squish(section)))  # most need no cleaning
+
+
 def diary_reason() -> F.Column:
     """Why a diary line is invalid, NULL for a valid line."""
-    sec = F.lower(squish("section"))
+    sec = diary_section()
     return (
         F.when(F.col("hh").isNull(), F.lit("missing hh"))
         .when(F.col("wave").isNull(), F.lit("missing wave"))
@@ -168,7 +174,7 @@ def diary_reason() -> F.Column:
 def canonical_diary_lines(lines: DataFrame) -> DataFrame:
     """Sentinels blanked on valid, de-duplicated lines (no validity filter here)."""
     cols = {
-        "section": F.lower(squish("section")),
+        "section": diary_section(),
         "market_price": F.when(F.col("market_price") > 0, F.col("market_price")),
         "farmgate_price": F.when(F.col("farmgate_price") > 0, F.col("farmgate_price")),
         "item_other": F.when(squish("item_other") != "", squish("item_other")),

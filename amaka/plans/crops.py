@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amaka.functions.columns import WAVES, cap_at, flag, row_sum, squish, title_case
-from amaka.operators.order_stats import exact_quantiles
+from amaka.operators.order_stats import exact_quantiles, stored_quantiles
 from amaka.operators.relational import first_by_min
 from amaka.plans.cleaning import household_geo
 from amaka.session import materialize
@@ -103,14 +103,12 @@ def unit_factor_table(crop_lines: DataFrame, units: DataFrame, waves=WAVES) -> D
     weight when above 160 kg. A wave factor that is missing, 0, above 160 or
     outside half to twice the consensus falls back to the consensus.
     """
-    reports = crop_lines.select(
-        "wave", "season", "unit_code", canonical_crop("crop").alias("crop"), "tokg"
-    ).where(
+    reports = crop_lines.where(
         (F.col("tokg") > 0)
         & F.col("unit_code").isNotNull()
         & ~F.col("unit_code").isin(KG_UNIT, *SELF_REPORTED_UNITS)
         & F.col("crop").isNotNull()
-    )
+    ).select("wave", "season", "unit_code", canonical_crop("crop").alias("crop"), "tokg")
     season = exact_quantiles(reports, "tokg", [0.5], ["wave", "season", "unit_code", "crop"])
     wave = season.groupBy("wave", "unit_code", "crop").agg(F.avg("value").alias("wave_factor"))
     consensus = wave.groupBy("unit_code", "crop").agg(F.median("wave_factor").alias("__cons"))
@@ -137,15 +135,18 @@ def crop_unit_factors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- kilograms
-def kilogram_lines(crop_lines: DataFrame, units: DataFrame) -> DataFrame:
+def kilogram_lines(crop_lines: DataFrame, units: DataFrame, factors: DataFrame | None = None) -> DataFrame:
     """Every harvest line with its quantity and uses in kilograms.
 
     Factor: 1 for kilograms, the stated weight for "other" units, else the
     unit-crop factor, else the stated weight. Without a factor the raw
     quantity is kept. Uses are capped at the harvest. Keeps the uncapped use
-    total as ``uses_raw_kg`` and the canonical crop as ``crop``.
+    total as ``uses_raw_kg`` and the canonical crop as ``crop``. ``factors`` is
+    the :func:`unit_factor_table` of the lines, if it is there already.
     """
-    factors = unit_factor_table(crop_lines, units).select("wave", "unit_code", "crop", "factor")
+    if factors is None:
+        factors = unit_factor_table(crop_lines, units)
+    factors = factors.select("wave", "unit_code", "crop", "factor")
     lines = crop_lines.withColumn("crop", canonical_crop("crop"))
     lines = lines.join(factors, ["wave", "unit_code", "crop"], "left")
     u = F.col("unit_code")
@@ -291,14 +292,16 @@ def level_medians(rows: DataFrame, value: str, cell: list[str], levels=AREA_LEVE
 
     Rows are stacked once per level (an area missing at a level drops the row
     from that level only) and all levels run as one grouped computation. The
-    stack is written once, since ranking reads it twice.
+    rows are written once, before they are stacked, since they are read twice.
     """
+    columns = dict.fromkeys([*cell, value, "region", "district_code", "county_clean"])
+    rows = materialize(rows.where(F.col(value).isNotNull()).select(*columns))
     stacked = rows.withColumn(
         "__lv",
         F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), area_of(lv).alias("area")) for lv in levels])),
     ).select(*cell, value, F.col("__lv.level").alias("level"), F.col("__lv.area").alias("area"))
     stacked = stacked.where((F.col("level") == "nation") | F.col("area").isNotNull())
-    med = exact_quantiles(materialize(stacked.where(F.col(value).isNotNull())), value, [0.5], [*cell, "level", "area"]).drop("p")
+    med = stored_quantiles(stacked, value, [0.5], [*cell, "level", "area"]).drop("p")
     return med.withColumnRenamed("value", "median_price").withColumnRenamed("n", "n_lines")
 
 
@@ -321,9 +324,12 @@ def hierarchical_prices(rows: DataFrame, medians: DataFrame, cell: list[str], pr
     return out.drop(*[c for c in out.columns if c.startswith("__a_") or c.startswith("__m_")])
 
 
-def priced_crop_lines(spark: SparkSession, root: str) -> DataFrame:
+def priced_crop_lines(spark: SparkSession, root: str, factors: DataFrame | None = None) -> DataFrame:
     """Harvest lines in kg with selling price, banded, and area of the household."""
-    lines = sale_prices(kilogram_lines(read_table(spark, root, "crop_lines"), read_table(spark, root, "units")))
+    crop_lines, units = read_table(spark, root, "crop_lines"), read_table(spark, root, "units")
+    if factors is None:
+        factors = materialize(unit_factor_table(crop_lines, units))
+    lines = sale_prices(kilogram_lines(crop_lines, units, factors))
     lo, hi = PRICE_BAND
     lines = lines.withColumn("price", F.when(F.col("price").between(lo, hi), F.col("price")))
     return materialize(lines.join(household_geo(spark, root), ["hh", "wave"], "left"))

@@ -177,13 +177,17 @@ def harvest_valuation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- farms
-def farm_wealth(spark: SparkSession, root: str) -> DataFrame:
-    """Livestock at median prices and tools at their stated value, with the rent paid for tools."""
-    tools = read_table(spark, root, "farm_tools").groupBy("hh", "wave").agg(
+def tool_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Stated value of a household's farm tools and the rent it paid for others'."""
+    return read_table(spark, root, "farm_tools").groupBy("hh", "wave").agg(
         F.sum("tool_value").alias("farm_capital"), F.sum("rent_paid").alias("tool_rent")
     )
+
+
+def farm_wealth(spark: SparkSession, root: str) -> DataFrame:
+    """Livestock at median prices and tools at their stated value, with the rent paid for tools."""
     herds = accounts.livestock_accounts(spark, root).select("hh", "wave", "wealth_lvstk")
-    return outer_join_all([herds, tools], ["hh", "wave"]).withColumn(
+    return outer_join_all([herds, tool_accounts(spark, root)], ["hh", "wave"]).withColumn(
         "farm_wealth", row_sum(["wealth_lvstk", "farm_capital"])
     )
 
@@ -243,14 +247,21 @@ def income_aggregate(spark: SparkSession, root: str) -> DataFrame:
     return table.withColumn("inctotal", zero_to_null("income_food_district"))
 
 
+def land_wealth(spark: SparkSession, root: str) -> DataFrame:
+    """Imputed land value per household and wave, each wave by its own price model."""
+    parcels = materialize(land.parcels_with_area(spark, root))
+    first = land.land_values(spark, root, land.MODEL_2009, parcels).groupBy("hh", "wave")
+    later = land.land_value_imputation(spark, root, parcels)
+    later = later.select("hh", "wave", F.col("land_value_hat").alias("land_value"))
+    return first.agg(F.sum("value").alias("land_value")).unionByName(later)
+
+
 def total_wealth(spark: SparkSession, root: str) -> DataFrame:
     """Assets, farm wealth and land per household and wave, with a liquid subtotal."""
-    first = land.land_values(spark, root, land.MODEL_2009).groupBy("hh", "wave")
-    later = land.land_value_imputation(spark, root).select("hh", "wave", F.col("land_value_hat").alias("land_value"))
     parts = [
         accounts.wealth_aggregate(spark, root).select("hh", "wave", "asset_value", "liquid_assets"),
         farm_wealth(spark, root).select("hh", "wave", "farm_wealth", "wealth_lvstk"),
-        first.agg(F.sum("value").alias("land_value")).unionByName(later),
+        land_wealth(spark, root),
     ]
 
     def total(*names: str) -> F.Column:

@@ -176,8 +176,12 @@ def fill_prices(
     return p
 
 
-def filled_prices(spark: SparkSession, root: str, model: LandModel = MODEL_2010) -> DataFrame:
-    parcels = materialize(parcels_with_area(spark, root))
+def filled_prices(
+    spark: SparkSession, root: str, model: LandModel = MODEL_2010, parcels: DataFrame | None = None
+) -> DataFrame:
+    """Parcels with filled prices; ``parcels`` are the written `parcels_with_area`, if they are there already."""
+    if parcels is None:
+        parcels = materialize(parcels_with_area(spark, root))
     train = training_parcels(parcels, model.train_wave)
     return fill_prices(parcels, train, model)
 
@@ -202,17 +206,19 @@ def land_price_fill(spark: SparkSession, root: str) -> DataFrame:
     return filled.select("src_row", "hh", "wave", "parcel_id", "price", "source")
 
 
-def land_values(spark: SparkSession, root: str, model: LandModel = MODEL_2010) -> DataFrame:
+def land_values(
+    spark: SparkSession, root: str, model: LandModel = MODEL_2010, parcels: DataFrame | None = None
+) -> DataFrame:
     """Parcel value = size x price x CPI(wave) / CPI(base wave)."""
-    filled = filled_prices(spark, root, model)
+    filled = filled_prices(spark, root, model, parcels)
     cpi = F.create_map(*[x for w, c in CPI.items() for x in (F.lit(w), F.lit(c))])
     factor = F.element_at(cpi, F.col("wave")) / F.lit(CPI[model.base_wave])
     return filled.withColumn("value", F.col("size") * F.col("price") * factor)
 
 
-def land_value_imputation(spark: SparkSession, root: str) -> DataFrame:
+def land_value_imputation(spark: SparkSession, root: str, parcels: DataFrame | None = None) -> DataFrame:
     """Imputed land value per household and wave (2010-2015); parcel values are written."""
-    values = materialize(land_values(spark, root))
+    values = materialize(land_values(spark, root, parcels=parcels))
     write_table(
         values.select("src_row", "hh", "wave", "parcel_id", "size", "price", "source", "value"),
         f"{run_folder(spark, 'land_value_imputation')}/parcel_values",

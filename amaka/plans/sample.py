@@ -1,20 +1,20 @@
 """Which household-waves enter the analysis, and what their income and wealth consist of.
 
 Survey money values have extreme outliers, cut in rounds with limits that differ by
-wave. The rows are written once. Every limit is a percentile of the rows that the cuts before
-it left, taken by ranking the stored values again, so no cut rewrites the table.
+wave. Every limit is a percentile of the rows that the cuts before it left. The rows are
+written twice, before any cut and once their totals are known; no cut rewrites the table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amaka.functions.columns import bround, row_sum, zero_to_null
-from amaka.operators.order_stats import exact_quantiles
-from amaka.operators.relational import outer_join_all
+from amaka.operators.order_stats import stored_quantiles
 from amaka.plans import accounts, crops, farm
 from amaka.plans.cleaning import DIARY_QTYS, diary_lines, first_cover, household_geo
 from amaka.plans.panel import CPI, cpi_table, deflate
@@ -38,16 +38,20 @@ def food_kilogram_lines(diary: DataFrame, crop_lines: DataFrame, units: DataFram
     A unit weighs what the line's crop weighs in it, else its direct weight, else the
     median over all crops; only positive weights count.
     """
-    table = materialize(crops.unit_factor_table(crop_lines, units))
+    return weigh_foods(diary_lines(diary, "section = 'food'"), materialize(crops.unit_factor_table(crop_lines, units)), units)
+
+
+def weigh_foods(lines: DataFrame, table: DataFrame, units: DataFrame) -> DataFrame:
+    """Food ``lines`` in kilograms; ``table`` has the unit factors of `crops.unit_factor_table`."""
     usual = table.select("unit_code", "crop", "consensus").distinct().groupBy("unit_code").agg(F.median("consensus").alias("usual"))
     names = F.create_map(*[F.lit(x) for code in WEIGHED_FOODS for x in (code, farm.FOOD_CROPS[code])])
-    lines = diary_lines(diary, "section = 'food'").withColumn("crop", F.try_element_at(names, F.col("item_code")))
+    lines = lines.withColumn("crop", F.try_element_at(names, F.col("item_code")))
     lines = lines.join(F.broadcast(table.select("wave", "unit_code", "crop", "factor")), ["wave", "unit_code", "crop"], "left")
     lines = lines.join(F.broadcast(units.select("unit_code", "kg_direct")), "unit_code", "left")
     lines = lines.join(F.broadcast(usual), "unit_code", "left")
     weight = F.coalesce(*[F.when(F.col(c) > 0, F.col(c)) for c in ("factor", "kg_direct", "usual")])
     lines = lines.withColumn("kg_factor", weight)
-    return lines.withColumns({q.replace("_qty", "_kg"): F.col(q) * F.col("kg_factor") for q in DIARY_QTYS})
+    return lines.withColumns({q.replace("_qty", "_kg"): F.col(q) * F.col("kg_factor") for q in DIARY_QTYS if q in lines.columns})
 
 
 def food_kilograms(spark: SparkSession, root: str) -> DataFrame:
@@ -61,13 +65,16 @@ def food_kilograms(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- household values
 def crop_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Sales and the crops kept or given away, at the price that consumers of the district pay."""
-    foods = food_kilogram_lines(*(read_table(spark, root, t) for t in ("diary", "crop_lines", "units")))
-    foods = foods.where("purch_home_value > 0 AND purch_home_kg > 0 AND crop IS NOT NULL").join(household_geo(spark, root), KEY)
+    diary, crop_lines, units = (read_table(spark, root, t) for t in ("diary", "crop_lines", "units"))
+    factors = materialize(crops.unit_factor_table(crop_lines, units))
+    bought = f"section = 'food' AND purch_home_value > 0 AND purch_home_qty > 0 AND item_code IN {WEIGHED_FOODS}"
+    foods = diary_lines(diary, bought, ["src_row", *KEY, "item_code", "unit_code", "purch_home_value", "purch_home_qty"])
+    foods = weigh_foods(foods, factors, units).where("purch_home_kg > 0").join(household_geo(spark, root), KEY)
     foods = materialize(foods.select("crop", "wave", "district_code", (F.col("purch_home_value") / F.col("purch_home_kg")).alias("price")))
     place = ["crop", "wave", "district_code"]
-    price = exact_quantiles(foods.dropna(), "price", [0.5], place).select(*place, F.col("value").alias("food_price"))
+    price = stored_quantiles(foods.dropna(), "price", [0.5], place).select(*place, F.col("value").alias("food_price"))
 
-    lines = crops.priced_crop_lines(spark, root)
+    lines = crops.priced_crop_lines(spark, root, factors)
     cell = ["wave", "season", "crop"]
     medians = materialize(crops.level_medians(lines.where("crop IS NOT NULL"), "price", cell))
     lines = crops.hierarchical_prices(lines, medians, cell).join(price, place, "left")
@@ -77,18 +84,22 @@ def crop_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def household_values(spark: SparkSession, root: str) -> DataFrame:
-    """The first cover row of every household-wave with consumption, income and wealth; 0 is missing."""
+    """The first cover row of every household-wave with consumption, income and wealth; 0 is missing.
+
+    Parts of consumption stay as they are.
+    """
     parts = [
-        accounts.household_consumption(spark, root).select(*KEY, "ctotal"),
+        accounts.household_consumption(spark, root).select(*KEY, "ctotal", "cfood", "cnodur", "cdur"),
         accounts.annual_wages(spark, root).select(*KEY, "wage_total"),
         accounts.business_profit(spark, root).select(*KEY, "bs_profit"),
-        accounts.livestock_accounts(spark, root).select(*KEY, "profit_lvstk"),
+        accounts.livestock_accounts(spark, root).select(*KEY, "profit_lvstk", "wealth_lvstk"),
         crop_revenue(spark, root),
-        farm.total_wealth(spark, root).select(*KEY, "asset_value", "land_value"),
-        farm.farm_wealth(spark, root).select(*KEY, "wealth_lvstk", "farm_capital"),
+        accounts.wealth_aggregate(spark, root).select(*KEY, "asset_value"),
+        farm.land_wealth(spark, root),
+        farm.tool_accounts(spark, root).select(*KEY, "farm_capital"),
     ]
     cover = first_cover(read_table(spark, root, "households")).select(*KEY, "urban", "n_copies")
-    rows = cover.join(outer_join_all(parts, KEY), KEY, "left")
+    rows = reduce(lambda a, b: a.join(b, KEY, "left"), parts, cover)
     return rows.withColumns({c: zero_to_null(c) for c in ["ctotal", *INCOME, *WEALTH]})
 
 
@@ -137,7 +148,7 @@ def limits_of(rows: DataFrame, cuts: list[Cut], step: str) -> list[Limit]:
     pairs = F.array(*[F.struct(F.lit(c.column).alias("column"), F.col(c.column).cast("double").alias("v")) for c in cuts])
     long = rows.select("wave", F.explode(pairs).alias("pair")).select("wave", "pair.*")
     ps = sorted({p for c in cuts for side in (c.below, c.above) for p in side.values()})
-    found = {(r.wave, r.column, r.p): r.value for r in exact_quantiles(long, "v", ps, ["wave", "column"]).collect()}
+    found = {(r.wave, r.column, r.p): r.value for r in stored_quantiles(long, "v", ps, ["wave", "column"]).collect()}
     return [
         Limit(step, wave, cut.column, side, p, found[wave, cut.column, p])
         for cut in cuts
@@ -179,6 +190,7 @@ def mark_sample(rows: DataFrame) -> tuple[DataFrame, list[Limit]]:
     rest = limits_of(rows, NEXT_PARTS, "parts")
     rows = blank(rows, rest, {"profit_lvstk": ["profit_lvstk"], "wealth_lvstk": wealth})
     rows = rows.withColumns({"inctotal": zero_to_null(row_sum(INCOME)), "wtotal": zero_to_null(row_sum(WEALTH))})
+    rows = materialize(rows)  # every later limit would work out the blanked parts again
 
     def first_broken(cuts: list[Cut], limits: list[Limit]) -> Column:
         return F.coalesce(*[F.when(breaks(c.column, limits), F.lit(c.column)) for c in cuts])

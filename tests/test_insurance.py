@@ -119,3 +119,11 @@ def test_plot_rows(spark):
     assert (first.panel_id, first.t, first.inputs, first.output, first.output_per_acre) == (7, 2, 4.0, 50.0, 25.0)
     assert (second.t, second.inputs, second.output, second.kg_per_acre) == (1, None, None, None)
     assert first.lnl == pytest.approx(np.log(4 + 4)) and first.median_daily_wage == 9.0
+
+
+def test_logs_of_many_columns_need_one_pass(spark, tmp_path):
+    names = [f"v{i}" for i in range(6)]
+    spark.createDataFrame([(2009, *range(6)), (2009, *[-4] * 6), (2010, *[3] * 6)], ["wave", *names]).write.parquet(f"{tmp_path}/rows")
+    rows = analysis.shifted(spark.read.parquet(f"{tmp_path}/rows"), {n: f"ln_{n}" for n in names}, ["wave"])
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+    assert {(r.v5, r.ln_v5) for r in rows.collect()} == {(5, np.log(9)), (-4, None), (3, np.log(6))}

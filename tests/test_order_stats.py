@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from amaka.operators.order_stats import approx_quantiles, exact_quantiles, gini, quantile_bins, ranked_values
+from amaka.operators.order_stats import approx_quantiles, exact_quantiles, gini, quantile_bins, ranked_values, stored_quantiles
 
 
 def _rows() -> pd.DataFrame:
@@ -37,6 +38,13 @@ def test_exact_quantiles_match_numpy_linear(spark):
         assert set(got[got.g == g]["n"]) == {len(part)}
 
 
+def test_stored_quantiles_equal_exact_ones(spark):
+    rows = spark.createDataFrame(_rows()).withColumn("k", F.when(F.col("g") != "small", F.length("g")))
+    for by in (["g"], ["k"], []):
+        both = [{tuple(r) for r in f(rows, "v", PS, by).collect()} for f in (exact_quantiles, stored_quantiles)]
+        assert both[0] == both[1] and len(both[0]) == len(PS) * (3 if by == ["g"] else 2 if by else 1)
+
+
 def _brute_gini(x: np.ndarray) -> float:
     x = np.sort(x)
     if x.min() < 0:
