@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from amaka.plans import analysis, insurance
+from amaka.session import materialize
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +128,10 @@ def test_logs_of_many_columns_need_one_pass(spark, tmp_path):
     rows = analysis.shifted(spark.read.parquet(f"{tmp_path}/rows"), {n: f"ln_{n}" for n in names}, ["wave"])
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
     assert {(r.v5, r.ln_v5) for r in rows.collect()} == {(5, np.log(9)), (-4, None), (3, np.log(6))}
+
+
+def test_rows_that_one_kind_of_fit_reads_are_not_written_first(spark, panel, monkeypatch):
+    written = []
+    monkeypatch.setattr(insurance, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    insurance.insurance_grid(spark.createDataFrame(panel), ["unbalanced"])
+    assert written and not any("outcome" in columns for columns in written)
